@@ -119,7 +119,7 @@ ranked AS (
 ), verdict AS (
   SELECT patient_id, count_if(changed) AS n_marks,
          min(line_no) FILTER (WHERE changed AND pos > 1) AS second_mark,
-         arg_min(SepsisLabel, line_no) AS first_label, min(line_no) AS first_line
+         arg_min_null(SepsisLabel, line_no) AS first_label, min(line_no) AS first_line
   FROM marked GROUP BY patient_id
 ), judged AS (
   SELECT m.*,
@@ -142,7 +142,7 @@ FROM judged GROUP BY patient_id"""
 
 ONSET_HOURS_SQL = f"""WITH {CURRENT_LINES_CTE}
 SELECT patient_id, any_value(folder) AS folder, count(*) AS n_rows, min(ICULOS) AS first_iculos,
-       max(ICULOS) AS last_iculos, arg_min(ICULOS, line_no) FILTER (WHERE SepsisLabel = 1) AS onset_iculos,
+       max(ICULOS) AS last_iculos, arg_min_null(ICULOS, line_no) FILTER (WHERE SepsisLabel = 1) AS onset_iculos,
        max(SepsisLabel) AS ever_positive
 FROM merged GROUP BY patient_id"""
 
@@ -170,7 +170,7 @@ _AGE_GROUP_SQL = """CASE WHEN Age > 0 AND Age <= 18 THEN 0 WHEN Age > 18 AND Age
   WHEN Age > 70 AND Age <= 90 THEN 4 WHEN Age > 90 AND Age <= 100 THEN 5 END"""
 
 AGE_GROUP_BUCKETS_SQL = f"""WITH {CURRENT_LINES_CTE}, ages AS (
-  SELECT patient_id, arg_min(Age, line_no) AS Age FROM merged GROUP BY patient_id)
+  SELECT patient_id, arg_min_null(Age, line_no) AS Age FROM merged GROUP BY patient_id)
 SELECT patient_id, Age, CAST({_AGE_GROUP_SQL} AS INTEGER) AS age_group FROM ages"""
 
 NATURAL_ID_ORDER_SQL = f"""WITH {CURRENT_LINES_CTE}, ids AS (
@@ -199,7 +199,7 @@ LATEST_LINE_VERSIONS_SQL = f"""WITH norm AS (
          {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}n" if c in DOUBLE_COLUMNS else f"{c} AS {c}n" for c in _VALUE_COLS)}
   FROM chart_rows)
 SELECT file_name, line_no,
-       arg_max(delivery_id, (received_at, delivery_id)) AS delivery_id,
+       arg_max_null(delivery_id, (received_at, delivery_id)) AS delivery_id,
        max(received_at) AS received_at,
        count(*) AS n_rows, count(DISTINCT delivery_id) AS n_deliveries,
        ({_CHANGED_SQL}) AS changed

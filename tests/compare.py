@@ -33,9 +33,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits) + 0.0
-    if hasattr(v, "item"):
-        v = v.item()
-        return _norm(v, digits)
+    if hasattr(v, "tolist") and not isinstance(v, pd.Timestamp):
+        return _norm(v.tolist(), digits)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -43,10 +42,16 @@ def _norm(v, digits):
     return v
 
 
+def _missing(v):
+    if v is None or hasattr(v, "__len__") and not isinstance(v, str):
+        return v
+    return None if pd.isna(v) else v
+
+
 def rows_of(df: pd.DataFrame, columns, digits: int) -> list:
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v) is True) else v, digits) for v in rec))
+        out.append(tuple(_norm(_missing(v), digits) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
