@@ -39,3 +39,145 @@ def line_versions(chart: DataFrame) -> DataFrame:
             "n_rows", "n_deliveries", "changed",
         )
     )
+
+
+def directory_entries(manifest: DataFrame) -> DataFrame:
+    """Classify each manifest entry: 'stray' when the name does not end in '.psv'
+    (exact case), else 'empty' when it has no bytes, else 'stay_file'."""
+    kind = (
+        F.when(~F.col("file_name").endswith(".psv"), F.lit("stray"))
+        .when(F.col("n_bytes") == 0, F.lit("empty"))
+        .otherwise(F.lit("stay_file"))
+    )
+    return manifest.select("delivery_id", "folder", "file_name", kind.alias("kind"))
+
+
+def reconcile_manifest(manifest: DataFrame, chart: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per manifest delivery: reported lines against the distinct lines that landed
+    in the chart and raw-line tables (a header counts as line 0)."""
+    landed = (
+        chart.select("delivery_id", "line_no").unionByName(lines.select("delivery_id", "line_no"))
+        .distinct()
+        .groupBy("delivery_id")
+        .agg(F.count(F.lit(1)).alias("landed_lines"))
+    )
+    landed_n = F.coalesce(F.col("landed_lines"), F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("n_lines").isNull(), F.lit("unreported"))
+        .when(F.col("n_lines") == landed_n, F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return manifest.join(landed, "delivery_id", "left").select(
+        "delivery_id", "folder", "file_name", F.col("n_lines").alias("reported_lines"),
+        landed_n.alias("landed_lines"), status.alias("status"),
+    )
+
+
+def delivery_duplicates(chart: DataFrame) -> DataFrame:
+    """Per delivery: rows, distinct lines, repeats, and lines that another delivery
+    of the same file also carried."""
+    per_line = chart.groupBy("delivery_id", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    carriers = per_line.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n_carriers"))
+    return (
+        per_line.join(carriers, ["file_name", "line_no"])
+        .groupBy("delivery_id")
+        .agg(
+            F.first("file_name").alias("file_name"),
+            F.sum("n").cast("long").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("n_carriers") > 1).alias("n_resent_lines"),
+        )
+        .select("delivery_id", "file_name", "n_rows", "n_lines",
+                (F.col("n_rows") - F.col("n_lines")).alias("n_repeats"), "n_resent_lines")
+    )
+
+
+def late_chunks(chart: DataFrame) -> DataFrame:
+    """Deliveries that landed after a delivery of a later part of the same file.
+
+    A delivery d is late when some delivery e of the same file has a higher first
+    line and an earlier received_at. Only chunks that arrived out of order take
+    part in the pairing: d must be late (its received_at is above the earliest
+    received_at among higher-first-line chunks, a running minimum) and e must
+    have overtaken something (its received_at is below the latest received_at
+    among lower-first-line chunks). The pairing is thus bounded by out-of-order
+    chunks, not by all chunks of a file.
+    """
+    from pyspark.sql import Window
+
+    chunks = chart.groupBy("delivery_id").agg(
+        F.first("file_name").alias("file_name"),
+        F.min("line_no").alias("first_line"),
+        F.min("received_at").alias("received_at"),
+    )
+    higher = Window.partitionBy("file_name").orderBy(F.col("first_line").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy("file_name").orderBy(F.col("first_line").asc()).rangeBetween(Window.unboundedPreceding, -1)
+    flagged = chunks.select(
+        "*",
+        F.min("received_at").over(higher).alias("_earliest_higher"),
+        F.max("received_at").over(lower).alias("_latest_lower"),
+    )
+    late = flagged.where(F.col("received_at") > F.col("_earliest_higher")).select(
+        "delivery_id", "file_name", "first_line", "received_at"
+    )
+    overtakers = flagged.where(F.col("received_at") < F.col("_latest_lower")).select(
+        "file_name", F.col("first_line").alias("_e_first"), F.col("received_at").alias("_e_recv")
+    )
+    pairs = late.join(
+        overtakers,
+        (late.file_name == overtakers.file_name)
+        & (overtakers._e_first > late.first_line)
+        & (overtakers._e_recv < late.received_at),
+    )
+    lead = F.floor((F.unix_micros(late.received_at) - F.unix_micros(F.col("_e_recv"))) / F.lit(1_000_000)).cast("long")
+    return pairs.groupBy("delivery_id", late.file_name, "first_line", "received_at").agg(
+        F.count(F.lit(1)).alias("overtaken_by"), F.max(lead).alias("max_lead")
+    ).select("delivery_id", "file_name", "first_line", "received_at", "overtaken_by", "max_lead")
+
+
+def range_checks(chart: DataFrame, catalog_rows: list) -> DataFrame:
+    """Per catalog column present in the chart table: rows, NULLs, NaNs and values
+    below lo or above hi (inclusive bounds; NULL and NaN are never out of range)."""
+    from stayline.sources.chart import DOUBLE_COLUMNS
+
+    present = [(r["name"], r["lo"], r["hi"]) for r in catalog_rows if r["name"] in chart.columns]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    items = []
+    for i, (name, lo, hi) in enumerate(present):
+        c = F.col(name)
+        is_nan = F.isnan(c) if name in DOUBLE_COLUMNS else F.lit(False)
+        valid = c.isNotNull() & ~is_nan
+        aggs += [
+            F.count_if(c.isNull()).alias(f"z{i}"),
+            F.count_if(c.isNotNull() & is_nan).alias(f"nan{i}"),
+            F.count_if(valid & (c < F.lit(lo))).alias(f"lo{i}") if lo is not None else F.lit(0).alias(f"lo{i}"),
+            F.count_if(valid & (c > F.lit(hi))).alias(f"hi{i}") if hi is not None else F.lit(0).alias(f"hi{i}"),
+        ]
+        items.append((name, {"n_rows": F.col("n"), "n_null": F.col(f"z{i}"), "n_nan": F.col(f"nan{i}"),
+                             "n_below": F.col(f"lo{i}"), "n_above": F.col(f"hi{i}")}))
+    from stayline.operators.profile import unpivot_row
+
+    return unpivot_row(chart.agg(*aggs), items).select(
+        "column_name", *[F.col(k).cast("long").alias(k) for k in ("n_rows", "n_null", "n_nan", "n_below", "n_above")]
+    )
+
+
+def implausible_rows(chart: DataFrame, catalog_rows: list) -> DataFrame:
+    """Chart rows holding any value outside its catalog range, with the offending columns."""
+    from stayline.sources.chart import DOUBLE_COLUMNS
+
+    flags = []
+    for r in catalog_rows:
+        name, lo, hi = r["name"], r["lo"], r["hi"]
+        if name not in chart.columns:
+            continue
+        c = F.col(name)
+        valid = c.isNotNull() & (~F.isnan(c) if name in DOUBLE_COLUMNS else F.lit(True))
+        out = F.lit(False)
+        if lo is not None:
+            out = out | (c < F.lit(lo))
+        if hi is not None:
+            out = out | (c > F.lit(hi))
+        flags.append(F.when(valid & out, F.lit(name)))
+    bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return chart.withColumn("implausible_columns", bad).where(F.size("implausible_columns") > 0)
