@@ -27,6 +27,7 @@ BLOCK = "_block"
 ONE_CHANGE = "one_change"
 STARTS_POSITIVE = "starts_positive"
 KEPT_ALL = "kept_all"
+UNLABELLED = "unlabelled"
 
 
 def with_block(df: DataFrame, order: str, block_lines: int) -> DataFrame:
@@ -68,6 +69,9 @@ def onset_cut(lines: DataFrame, entity: str, order: str, label: str, block_lines
       one change): keep through the second mark; else a stay starting with label 1
       keeps its first line only; else all lines are kept;
     * ``branch``: which of the three cases applied to the stay.
+
+    A stay with any line lacking a label cannot be judged and keeps every line
+    (branch 'unlabelled').
     """
     if BLOCK not in lines.columns:
         lines = with_block(lines, order, block_lines)
@@ -81,6 +85,7 @@ def onset_cut(lines: DataFrame, entity: str, order: str, label: str, block_lines
         F.min(order).alias("_b_first_line"),
         F.count_if(inner).alias("_b_inner"),
         F.min(F.when(inner, F.col(order))).alias("_b_first_inner"),
+        F.count_if(F.col(label).isNull()).alias("_b_unlabelled"),
     )
     by_block = Window.partitionBy(entity).orderBy(BLOCK)
     whole = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -100,6 +105,7 @@ def onset_cut(lines: DataFrame, entity: str, order: str, label: str, block_lines
         F.min(first_change).over(whole).alias("_second_mark"),
         F.first("_b_first_label").over(whole).alias("_first_label"),
         F.min("_b_first_line").over(whole).alias("_first_line"),
+        F.sum("_b_unlabelled").over(whole).alias("_unlabelled"),
     )
 
     changed = (
@@ -110,12 +116,14 @@ def onset_cut(lines: DataFrame, entity: str, order: str, label: str, block_lines
     one_change = F.col("_n_marks") == 2
     starts_positive = F.col("_first_label") == 1
     keep = (
-        F.when(one_change, F.col(order) <= F.col("_second_mark"))
+        F.when(F.col("_unlabelled") > 0, F.lit(True))
+        .when(one_change, F.col(order) <= F.col("_second_mark"))
         .when(starts_positive, F.col(order) == F.col("_first_line"))
         .otherwise(F.lit(True))
     )
     branch = (
-        F.when(one_change, F.lit(ONE_CHANGE))
+        F.when(F.col("_unlabelled") > 0, F.lit(UNLABELLED))
+        .when(one_change, F.lit(ONE_CHANGE))
         .when(starts_positive, F.lit(STARTS_POSITIVE))
         .otherwise(F.lit(KEPT_ALL))
     )
@@ -124,7 +132,7 @@ def onset_cut(lines: DataFrame, entity: str, order: str, label: str, block_lines
         .withColumn("changed", changed)
         .withColumn("keep", keep)
         .withColumn("branch", branch)
-        .drop("_prev_label", "_b_prev_label", "_n_marks", "_second_mark", "_first_label", "_first_line")
+        .drop("_prev_label", "_b_prev_label", "_n_marks", "_second_mark", "_first_label", "_first_line", "_unlabelled")
     )
 
 

@@ -13,7 +13,7 @@ from stayline.operators.prepare import Preparation, filled_rows, prepared_column
 from stayline.operators.scaling import ZScaler, zscore_fit
 from stayline.operators.snapshot import mean_snapshot, weighted_snapshot
 from stayline.plans.panel import CURRENT_LINES_CTE, FILLED_PANEL_CTE, chart_path, stored_panel, train_panel
-from stayline.session import table_path, workspace
+from stayline.session import is_complete, table_path, write_once
 from stayline.spec import AGE_EDGES, ALL_MEASURES, ICU, STAY_BANDS, PanelSpec
 
 SNAPSHOT_COLUMNS = ("patient_id", "folder") + ICU.static + ICU.measures
@@ -25,8 +25,21 @@ def state_path(spark: SparkSession, name: str, folder: str) -> str:
 
 
 def fit_preparation(spark: SparkSession, folder: str, spec: PanelSpec = ICU) -> Preparation:
-    """Cohort means fitted on the 'train' stays only."""
-    return Preparation.fit(train_panel(spark, folder), spec)
+    """Cohort means fitted on the 'train' stays only, stored once per input as
+    scoring state and read back on later calls."""
+    path = state_path(spark, "cohort_means", folder)
+    if not is_complete(spark, path):
+        write_once(Preparation.fit(train_panel(spark, folder), spec).means, path)
+    return Preparation.load(spark, path, spec)
+
+
+def stored_snapshots(spark: SparkSession, folder: str, weighted: bool = False) -> DataFrame:
+    """Per-stay snapshots of both folders, built once per input and stored, so
+    scaling, training and tuning reuse them without re-running the preparation."""
+    path = table_path(spark, "weighted_snapshot" if weighted else "mean_snapshot", chart_path(folder))
+    if not is_complete(spark, path):
+        write_once(snapshots(prepared_panel(spark, folder), weighted=weighted), path)
+    return spark.read.parquet(path)
 
 
 def prepared_panel(spark: SparkSession, folder: str, prep: Preparation | None = None) -> DataFrame:
@@ -107,7 +120,6 @@ def stratified_folds(train_snapshot: DataFrame, k: int = 3, label: str = "Sepsis
 def cohort_means_job(spark: SparkSession, folder: str) -> DataFrame:
     """Training cohort means per (age group, gender), persisted as scoring state."""
     prep = fit_preparation(spark, folder)
-    prep.save(state_path(spark, "cohort_means", folder))
     return prep.means.select("age_group", "Gender", "n_rows", *ICU.measures, "Age", "ICULOS", "SepsisLabel")
 
 
@@ -133,17 +145,17 @@ def last_n_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_static_max_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay, maxima of age group, gender, length of stay and label over its tail."""
-    return snapshots(prepared_panel(spark, folder)).select("patient_id", "folder", *ICU.static)
+    return stored_snapshots(spark, folder).select("patient_id", "folder", *ICU.static)
 
 
 def entity_mean_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay: static maxima plus the mean of each model measure over its tail."""
-    return snapshots(prepared_panel(spark, folder))
+    return stored_snapshots(spark, folder)
 
 
 def entity_weighted_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay: static maxima plus last-hour-weighted means over its tail."""
-    return snapshots(prepared_panel(spark, folder), weighted=True)
+    return stored_snapshots(spark, folder, weighted=True)
 
 
 def filled_tail_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +177,7 @@ def filled_tail_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 def scaled_snapshots(spark: SparkSession, folder: str, weighted: bool = False, in_place: bool = False):
     """(scaled snapshot of both folders, scaler, preparation)."""
     prep = fit_preparation(spark, folder)
-    snap = snapshots(prepared_panel(spark, folder, prep), weighted=weighted)
+    snap = stored_snapshots(spark, folder, weighted=weighted)
     scaler = fit_scaler(snap, in_place=in_place)
     if in_place:
         return scaler.transform(snap), scaler, prep
@@ -177,7 +189,7 @@ ZSCORE_COLUMNS = ("patient_id", "age_group", "Gender", "ICULOS", "SepsisLabel")
 
 def zscore_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population std of each scaled feature on the training snapshot, persisted."""
-    snap = snapshots(prepared_panel(spark, folder)).where(F.col("folder") == "train")
+    snap = stored_snapshots(spark, folder).where(F.col("folder") == "train")
     stats = zscore_fit(snap.withColumn("ICULOS_scaled", F.col("ICULOS")), ICU.scaled_features)
     local = spark.createDataFrame(stats.collect(), stats.schema)  # one row per feature
     local.coalesce(1).write.mode("overwrite").parquet(state_path(spark, "zscore", folder))
@@ -198,13 +210,13 @@ def feature_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights_job(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights of the training stays."""
-    snap = snapshots(prepared_panel(spark, folder)).where(F.col("folder") == "train")
+    snap = stored_snapshots(spark, folder).where(F.col("folder") == "train")
     return balanced_weights(snap)
 
 
 def stratified_folds_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three class-balanced, deterministic folds of the training stays."""
-    snap = snapshots(prepared_panel(spark, folder)).where(F.col("folder") == "train")
+    snap = stored_snapshots(spark, folder).where(F.col("folder") == "train")
     return stratified_folds(snap)
 
 
