@@ -13,8 +13,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 
 class FeatureBins:
@@ -54,21 +58,21 @@ class FeatureBins:
     def n_bins(self, f: int) -> int:
         return len(self.thresholds[f]) + 1
 
-    def bin_expr(self, x: Column, f: int) -> Column:
-        """Number of thresholds strictly below x, by a balanced comparison tree."""
-        t = self.thresholds[f]
-
-        def build(lo: int, hi: int) -> Column:
-            # bins lo..hi are possible; thresholds t[lo..hi-1] separate them
-            if lo == hi:
-                return F.lit(lo)
-            mid = (lo + hi) // 2
-            return F.when(x <= F.lit(t[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+    def bins_column(self, features: str = "features") -> Column:
+        """Per-row array of bins (count of thresholds below each value), computed
+        over Arrow batches with numpy's binary search."""
+        thresholds = [np.asarray(t, dtype=np.float64) for t in self.thresholds]
 
-        return build(0, len(t))
+        @pandas_udf(T.ArrayType(T.IntegerType()))
+        def to_bins(values: pd.Series) -> pd.Series:
+            if len(values) == 0:
+                return pd.Series([], dtype=object)
+            X = np.stack(values.to_numpy())
+            cols = [np.searchsorted(thresholds[f], X[:, f], side="left") for f in range(len(thresholds))]
+            B = np.stack(cols, axis=1).astype(np.int32)
+            return pd.Series(list(B))
 
-    def bins_column(self, features: str = "features") -> Column:
-        return F.array(*[self.bin_expr(F.col(features)[i], i) for i in range(len(self.thresholds))])
+        return to_bins(F.col(features))
 
     def threshold(self, f: int, b: int) -> float:
         """The value test equivalent to 'bin <= b'."""
