@@ -10,7 +10,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -87,25 +89,101 @@ def describe_text(df: DataFrame, c: str) -> DataFrame:
     )
 
 
+def _pair_moments(columns: Sequence[str]):
+    """mapInPandas body: per partition, for every ordered pair (x, y) of columns,
+    the count, means, centred sums of squares and cross products, and extremes of
+    x and y over the rows where both are present."""
+    k = len(columns)
+
+    def run(batches):
+        shift = None
+        acc = None
+        for pdf in batches:
+            X = pdf[list(columns)].to_numpy(dtype=np.float64, na_value=np.nan)
+            if X.shape[0] == 0:
+                continue
+            M = ~np.isnan(X)
+            if shift is None:
+                # a per-partition shift keeps the raw sums small (less cancellation)
+                with np.errstate(invalid="ignore"):
+                    shift = np.nan_to_num(np.nanmean(np.where(M, X, np.nan), axis=0)) if M.any() else np.zeros(k)
+                acc = {n: np.zeros((k, k)) for n in ("n", "sx", "sxx", "sxy")}
+                acc["lo"] = np.full((k, k), np.inf)
+                acc["hi"] = np.full((k, k), -np.inf)
+            Mf = M.astype(np.float64)
+            X0 = np.where(M, X - shift, 0.0)
+            acc["n"] += Mf.T @ Mf
+            acc["sx"] += X0.T @ Mf  # [i, j]: sum of column i over rows where i and j are present
+            acc["sxx"] += (X0 * X0).T @ Mf
+            acc["sxy"] += X0.T @ X0
+            for i in range(k):
+                both = M[:, [i]] & M
+                xi = X[:, [i]]
+                acc["lo"][i] = np.minimum(acc["lo"][i], np.where(both, xi, np.inf).min(axis=0))
+                acc["hi"][i] = np.maximum(acc["hi"][i], np.where(both, xi, -np.inf).max(axis=0))
+        if acc is None:
+            return
+        rows = []
+        for i in range(k):
+            for j in range(i):
+                n = acc["n"][i, j]
+                if n == 0:
+                    continue
+                sx, sy = acc["sx"][i, j], acc["sx"][j, i]
+                rows.append((
+                    columns[i], columns[j], int(n),
+                    sx / n + shift[i], sy / n + shift[j],
+                    acc["sxx"][i, j] - sx * sx / n, acc["sxx"][j, i] - sy * sy / n, acc["sxy"][i, j] - sx * sy / n,
+                    acc["lo"][i, j], acc["hi"][i, j], acc["lo"][j, i], acc["hi"][j, i],
+                ))
+        if rows:
+            yield pd.DataFrame(rows, columns=["column_x", "column_y", "n", "mx", "my", "cxx", "cyy", "cxy",
+                                              "x_lo", "x_hi", "y_lo", "y_hi"])
+
+    return run
+
+
+_MOMENTS_SCHEMA = (
+    "column_x string, column_y string, n long, mx double, my double, cxx double, cyy double, cxy double, "
+    "x_lo double, x_hi double, y_lo double, y_hi double"
+)
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every pair (x later than y in ``columns``) over the rows where
-    both are present; NULL when fewer than two pairs or either side is constant."""
-    pairs = [(x, y) for (j, y), (i, x) in itertools.product(enumerate(columns), enumerate(columns)) if i > j]
-    aggs = []
-    for k, (x, y) in enumerate(pairs):
-        xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
-        aggs += [
-            F.regr_count(yd, xd).alias(f"n{k}"),
-            F.regr_sxy(yd, xd).alias(f"sxy{k}"),
-            F.regr_sxx(yd, xd).alias(f"sxx{k}"),
-            F.regr_syy(yd, xd).alias(f"syy{k}"),
-        ]
-    wide = df.agg(*aggs)
-    items = []
-    for k, (x, y) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        items.append((f"{x}|{y}", {"n_pairs": F.col(f"n{k}").cast("long"), "r": F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))}))
-    out = unpivot_row(wide, items, key="_pair")
-    parts = F.split("_pair", r"\|")
-    return out.select(parts[0].alias("column_x"), parts[1].alias("column_y"), "n_pairs", "r")
+    both are present; NULL when fewer than two pairs or either side is constant.
+
+    One scan: each partition reduces its rows to pairwise moments with numpy
+    matrix products (a handful of rows per pair), and partitions are merged per
+    pair with the parallel-variance formula. A single aggregate with four
+    built-in regression sums per pair would exceed the code-generation limit
+    for a few dozen columns."""
+    columns = list(columns)
+    pairs = df.sparkSession.createDataFrame(
+        [(x, y) for (j, y), (i, x) in itertools.product(enumerate(columns), enumerate(columns)) if i > j],
+        "column_x string, column_y string",
+    )
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInPandas(
+        _pair_moments(columns), _MOMENTS_SCHEMA
+    )
+    w = Window.partitionBy("column_x", "column_y")  # partitions x pairs rows, small
+    centred = parts.select(
+        "*",
+        (F.sum(F.col("n") * F.col("mx")).over(w) / F.sum("n").over(w)).alias("pool_mx"),
+        (F.sum(F.col("n") * F.col("my")).over(w) / F.sum("n").over(w)).alias("pool_my"),
+    )
+    merged = centred.groupBy("column_x", "column_y").agg(
+        F.sum("n").alias("n"),
+        (F.sum("cxx") + F.sum(F.col("n") * (F.col("mx") - F.col("pool_mx")) ** 2)).alias("sxx"),
+        (F.sum("cyy") + F.sum(F.col("n") * (F.col("my") - F.col("pool_my")) ** 2)).alias("syy"),
+        (F.sum("cxy") + F.sum(F.col("n") * (F.col("mx") - F.col("pool_mx")) * (F.col("my") - F.col("pool_my")))).alias("sxy"),
+        (F.min("x_lo") < F.max("x_hi")).alias("x_varies"),
+        (F.min("y_lo") < F.max("y_hi")).alias("y_varies"),
+    )
+    r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    ok = (F.col("n") >= 2) & F.col("x_varies") & F.col("y_varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    return pairs.join(F.broadcast(merged), ["column_x", "column_y"], "left").select(  # one row per pair
+        "column_x", "column_y",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_pairs"),
+        F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"),
+    )
\ No newline at end of file
