@@ -58,3 +58,35 @@ def weighted_snapshot(
         *static_max(static),
         *[weighted(c) for c in measures],
     )
+
+
+def onset_tail_snapshot(
+    lines: DataFrame,
+    entity: str,
+    order: str,
+    label: str,
+    measures: Sequence[str],
+    static: Sequence[str] = (),
+    tail: int = 10,
+    block_lines: int = 4096,
+) -> DataFrame:
+    """The whole per-entity reduction on any ordered 0/1-labelled panel.
+
+    ``lines`` has one row per (entity, order). Each entity is truncated at label
+    onset (the merged-panel rule), its ``measures`` are filled forward then
+    backward, and its last ``tail`` lines are reduced to the maxima of
+    ``static``, the largest ``order``, the largest label and the mean of each
+    measure (NULL when the entity never has a value).
+    """
+    from stayline.operators.ordered import BLOCK, fill_forward_backward, onset_cut
+
+    kept = onset_cut(lines, entity, order, label, block_lines).where("keep")
+    kept = kept.select(entity, order, label, BLOCK, *static, *measures)
+    filled = fill_forward_backward(kept, entity, order, measures, block_lines).drop(BLOCK)
+    rows = last_rows(filled, entity, order, tail)
+    return rows.groupBy(entity).agg(
+        *static_max(static),
+        F.max(order).alias(order),
+        F.max(label).alias(label),
+        *[F.avg(c).alias(c) for c in measures],
+    )
