@@ -78,3 +78,21 @@ def test_replayed_batch_changes_nothing(spark):
     h(second, 1)
     h(second, 1)  # the same batch handed over again after a restart
     assert_same(S.delivery_counts(spark, home), duck(folder, S.DELIVERY_COUNTS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_running_tail_mean_on_the_table(spark, scale):
+    folder = data_dir(scale)
+    assert_same(S.stream_running_tail_mean_job(spark, folder), duck(folder, S.RUNNING_TAIL_MEAN_SQL))
+
+
+def test_running_tail_mean_over_many_batches(spark):
+    folder = data_dir("odd")
+    _, parts = landing(spark, folder, 4)
+    inbox = tempfile.mkdtemp(prefix="stayline-inbox-")
+    home = tempfile.mkdtemp(prefix="stayline-tail-")
+    for chunk in (parts[:1], parts[1:3], parts[3:]):
+        move_in(chunk, inbox)
+        stream = S.running_tail_mean(S.chart_stream(spark, inbox, files_per_trigger=1))
+        S.run_available(stream, S.tail_mean_handler(home), f"{home}/checkpoint", "update")
+    assert_same(S.tail_means(spark, home), duck(folder, S.RUNNING_TAIL_MEAN_SQL))
