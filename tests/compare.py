@@ -49,10 +49,21 @@ def _missing(v):
 
 
 def rows_of(df: pd.DataFrame, columns, digits: int) -> list:
+    """Rows with values normalised to full precision, sorted by a coarser
+    rounding so that values within the tolerance sort alike."""
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(_missing(v), digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+        out.append(tuple(_norm(_missing(v), 15) for v in rec))
+    coarse = max(digits - 3, 0)
+    return sorted(out, key=lambda r: tuple((x is None, str(_norm(x, coarse))) for x in r))
+
+
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=10.0**-digits, abs_tol=10.0**-digits)
+    return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, columns=None):
@@ -64,4 +75,4 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, columns=None)
     e = rows_of(expected, columns, digits)
     assert len(g) == len(e), f"row counts differ: spark {len(g)} reference {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"first difference:\n spark     {a}\n reference {b}"
+        assert _close(a, b, digits), f"first difference:\n spark     {a}\n reference {b}"
