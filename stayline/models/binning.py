@@ -31,18 +31,27 @@ class FeatureBins:
     def fit(cls, df: DataFrame, n_features: int, features: str = "features", max_bins: int = 64) -> FeatureBins:
         """Thresholds from one pass of sketches: an approximate distinct count and
         approximate quantiles per feature; exact distinct values only for features
-        the sketch shows to be low-cardinality (a bounded set)."""
-        x = [F.col(features)[i] for i in range(n_features)]
+        the sketch shows to be low-cardinality (a bounded set).
+
+        The features are unpivoted to (feature, value) rows and grouped by
+        feature, so each sketch is one aggregate over a small group key instead
+        of one wide aggregate with a pair of sketch buffers per feature."""
         probs = [k / max_bins for k in range(1, max_bins)]
-        row = df.agg(
-            *[F.approx_count_distinct(x[i], 0.01).alias(f"d{i}") for i in range(n_features)],
-            *[F.percentile_approx(x[i], probs, 10000).alias(f"q{i}") for i in range(n_features)],
-        ).collect()[0]
-        small = [i for i in range(n_features) if row[f"d{i}"] <= 2 * max_bins]
+        long = df.select(F.posexplode(F.slice(features, 1, n_features)).alias("f", "v"))
+        stats = {
+            r["f"]: r
+            for r in long.groupBy("f").agg(
+                F.approx_count_distinct("v", 0.01).alias("d"),
+                F.percentile_approx("v", probs, 10000).alias("q"),
+            ).collect()
+        }
+        small = [i for i in range(n_features) if i in stats and stats[i]["d"] <= 2 * max_bins]
         distinct = {}
         if small:
-            sets = df.agg(*[F.collect_set(x[i]).alias(f"s{i}") for i in small]).collect()[0]
-            distinct = {i: sorted(sets[f"s{i}"]) for i in small}
+            sets = long.where(F.col("f").isin(small)).groupBy("f").agg(F.collect_set("v").alias("s")).collect()
+            distinct = {r["f"]: sorted(r["s"]) for r in sets}
+            distinct.update({i: [] for i in small if i not in distinct})
+        row = {f"q{i}": (stats[i]["q"] if i in stats else None) for i in range(n_features)}
         thresholds, values = [], []
         for i in range(n_features):
             if i in distinct and len(distinct[i]) <= max_bins:
