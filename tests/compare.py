@@ -1,4 +1,4 @@
-"""Helpers that run a DuckDB reference query over the same Parquet tables and
+"""Helpers that run a DuckDB query over the same Parquet tables and
 compare its rows with a Spark result, ignoring row order."""
 
 from __future__ import annotations
@@ -73,6 +73,6 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, columns=None)
         list(got.columns), columns)
     g = rows_of(got, columns, digits)
     e = rows_of(expected, columns, digits)
-    assert len(g) == len(e), f"row counts differ: spark {len(g)} reference {len(e)}"
+    assert len(g) == len(e), f"row counts differ: spark {len(g)} duckdb {len(e)}"
     for a, b in zip(g, e):
-        assert _close(a, b, digits), f"first difference:\n spark     {a}\n reference {b}"
+        assert _close(a, b, digits), f"first difference:\n spark     {a}\n duckdb    {b}"

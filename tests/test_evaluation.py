@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_evaluation_jobs_match_reference(spark, scale, job, sql):
+def test_evaluation_jobs_match_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder, sql))
 
