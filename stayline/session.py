@@ -10,6 +10,7 @@ folder would not survive the loss of an executor.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -36,21 +37,25 @@ def build_session(master: str | None = None, app_name: str = "stayline", **conf:
     return builder.getOrCreate()
 
 
+_own_folders: dict[str, str] = {}
+
+
 def workspace(spark: SparkSession) -> str:
-    """The shared folder for stored tables and checkpoints of this session."""
+    """The shared folder for stored tables and checkpoints.
+
+    It is the configured ``spark.checkpoint.dir`` itself, so a later session with
+    the same setting finds what an earlier one stored. Only a session on this
+    machine may go without the setting; it then gets a fresh temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stayline jobs")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stayline jobs")
+    if sc.applicationId not in _own_folders:
+        _own_folders[sc.applicationId] = tempfile.mkdtemp(prefix="stayline-")
+    return _own_folders[sc.applicationId]
 
 
 def _fs(spark: SparkSession, path: str):
