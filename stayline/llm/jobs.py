@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm.line_dedup import remove_frequent_lines
+from stayline.llm.near_dedup import near_duplicates
 from stayline.llm.packing import pack_documents
 from stayline.llm.substring_dedup import remove_repeated_passages
 
@@ -37,3 +38,9 @@ def frequent_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 80 percent or more."""
+    found = near_duplicates(table(spark, folder, "documents"), words=4)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
