@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.decontaminate import benchmark_leaks
+from stayline.llm.embedding_dedup import linked_vectors
 from stayline.llm.line_dedup import remove_frequent_lines
 from stayline.llm.near_dedup import near_duplicates
 from stayline.llm.packing import pack_documents
+from stayline.llm.page_text import page_texts
 from stayline.llm.substring_dedup import remove_repeated_passages
 
 
@@ -44,3 +47,18 @@ def near_duplicate_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 80 percent or more."""
     found = near_duplicates(table(spark, folder, "documents"), words=4)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def linked_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return linked_vectors(table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also with exchanged words."""
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_texts(table(spark, folder, "pages"))
