@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from stayline.llm.decontaminate import benchmark_leaks
 from stayline.llm.embedding_dedup import linked_vectors
+from stayline.llm.language_model import score_texts
 from stayline.llm.line_dedup import remove_frequent_lines
 from stayline.llm.near_dedup import near_duplicates
 from stayline.llm.packing import pack_documents
 from stayline.llm.page_text import page_texts
+from stayline.llm.quality import choose_documents
 from stayline.llm.substring_dedup import remove_repeated_passages
+from stayline.llm.training_order import training_order
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +65,18 @@ def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return page_texts(table(spark, folder, "pages"))
+
+
+def chosen_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled good and not toxic."""
+    return choose_documents(table(spark, folder, "documents"), table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
+
+
+def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from nine tenths of them."""
+    return score_texts(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def training_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in their training order."""
+    return training_order(table(spark, folder, "documents"))

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline.llm.packets import pack, place_of, place_of_column, places, text_bytes, unpack
 from stayline.llm.storage import Scratch
@@ -204,7 +205,7 @@ def line_cutter(min_chars: int):
         empty = [np.empty(0, dtype=np.int64)]
         return pa.table({
             "id": pa.array(all_ids, pa.int64()), "text": pa.array(kept_text, pa.string()),
-            "n_lines": np.concatenate(n_lines or empty), "n_dropped": np.concatenate(n_dropped or empty),
+            "n_lines": np.concatenate(n_lines or empty), "n_dropped": np.concatenate(n_dropped or empty), "row": docs["row"],
         })
 
     return cut
@@ -214,14 +215,14 @@ def remove_frequent_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
 ) -> DataFrame:
     """One row per document: ``id``, ``text`` (the kept lines joined by a line break),
-    ``n_lines`` before dropping and ``n_dropped``."""
+    ``n_lines`` before dropping, ``n_dropped``, and ``row`` with the other columns of ``docs``."""
     scratch = Scratch(docs.sparkSession, "lines")
-    docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
+    docs = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"), others.alias("row"))
     n = places(text_bytes(docs, "text"))
-    found = docs.mapInArrow(key_finder(min_chars, min_docs, n), "place int, keys binary, ids binary, counts binary")
+    found = docs.select("id", "text").mapInArrow(key_finder(min_chars, min_docs, n), "place int, keys binary, ids binary, counts binary")
     drops = scratch.save(found.groupBy("place").applyInArrow(frequent_lines(min_docs, n), "place int, keys binary, ids binary"))
     blocks = docs.withColumn("place", place_of_column(F.col("id"), n))
-    kept = blocks.groupBy("place").cogroup(drops.groupBy("place")).applyInArrow(
-        line_cutter(min_chars), "id long, text string, n_lines long, n_dropped long"
-    )
+    schema = StructType.fromDDL("id long, text string, n_lines long, n_dropped long").add("row", docs.schema["row"].dataType)
+    kept = blocks.groupBy("place").cogroup(drops.groupBy("place")).applyInArrow(line_cutter(min_chars), schema)
     return kept.withColumn("id", F.expr(f"nullif(id, {NO_ID + 1} - 1)"))
