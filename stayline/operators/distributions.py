@@ -48,8 +48,12 @@ def histogram(values: DataFrame, bins: int = 60) -> DataFrame:
         F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("bhi"),
     ).withColumn("w", (F.col("bhi") - F.col("blo")) / F.lit(bins))
     b = F.broadcast(b)  # one row per (variable, population)
+    # the quotient may round across an edge, so the value is compared with the edges reported
+    near = F.floor((F.col("value") - F.col("blo")) / F.col("w"))
+    edge = lambda k: F.col("blo") + k * F.col("w")
+    exact = near - (F.col("value") < edge(near)).cast("int") + (F.col("value") >= edge(near + 1)).cast("int")
     binned = values.join(b, list(KEYS)).select(
-        *KEYS, "group", F.least(F.floor((F.col("value") - F.col("blo")) / F.col("w")), F.lit(bins - 1)).cast("int").alias("bin")
+        *KEYS, "group", F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin")
     )
     counts = binned.groupBy(*KEYS, "group", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = values.select(*KEYS, "group").distinct().select(*KEYS, "group", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -339,9 +339,12 @@ _HIST_BODY = """, b AS (
          CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS bhi
   FROM vals GROUP BY ALL
 ), bw AS (SELECT *, (bhi - blo) / 60 AS w FROM b
+), near AS (
+  SELECT v.*, bw.blo, bw.w, floor((v.value - bw.blo) / bw.w) AS k FROM vals v JOIN bw USING (variable, population)
 ), binned AS (
-  SELECT v.variable, v.population, v.grp, CAST(least(floor((v.value - bw.blo) / bw.w), 59) AS INTEGER) AS bin
-  FROM vals v JOIN bw USING (variable, population)
+  SELECT variable, population, grp, CAST(greatest(least(
+    k - CAST(value < blo + k * w AS INTEGER) + CAST(value >= blo + (k + 1) * w AS INTEGER), 59), 0) AS INTEGER) AS bin
+  FROM near
 ), grid AS (
   SELECT DISTINCT variable, population, grp, CAST(unnest(range(0, 60)) AS INTEGER) AS bin FROM vals
 ), hist AS (

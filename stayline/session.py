@@ -116,6 +116,16 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return True
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` evaluated once, written to a fresh folder and read back.
+
+    Everything derived from the result sees the same rows, also where an expression
+    depends on how the rows were partitioned."""
+    path = f"{workspace(df.sparkSession)}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite").format(fmt)
