@@ -28,7 +28,7 @@ from stayline.llm.words import mix, text_chunks
 LENGTH = 2048
 PER_SHARD = 4096
 END_ID, PAD_ID = 1, 0
-ID_TYPE = "<u4"
+ID_TYPE = "<u2"  # the vocabulary has fewer than 65,536 ids
 ROUNDS = 4
 
 SEQUENCES = "task int, number long, n_ids int, doc_ids array<long>, starts array<long>, lengths array<long>, ids binary"
@@ -113,7 +113,7 @@ def training_order(
 ) -> DataFrame:
     """One row per sequence, in training order: ``slot``, ``shard``, ``record``, ``n_ids`` (before
     padding), ``doc_ids`` with the ``starts`` and ``lengths`` of their parts, and ``ids`` as
-    little-endian 32-bit numbers, always ``length`` of them.
+    little-endian 16-bit numbers, always ``length`` of them.
 
     Null or empty text is the end id alone; every row is a document, also when ids repeat or are null."""
     scratch = Scratch(docs.sparkSession, "order")
@@ -130,7 +130,7 @@ def training_order(
 
         return pd.Series(permute(number.to_numpy(), size, key))
 
-    placed = made.join(offsets, "task").withColumn("slot", slot(F.col("offset") + F.col("number")))
+    placed = made.join(F.broadcast(offsets), "task").withColumn("slot", slot(F.col("offset") + F.col("number")))
     ordered = placed.select(
         "slot", F.floor(F.col("slot") / per_shard).alias("shard"), (F.col("slot") % per_shard).cast("int").alias("record"), "n_ids", "doc_ids", "starts",
         "lengths", "ids")
