@@ -5,7 +5,7 @@ The store keeps three Parquet tables under one folder:
 * ``lines``: the current version of every (stay, line) seen so far, with its
   ``received_at`` and ``delivery_id`` so later versions can still be ranked;
 * ``panel``: the merged, onset-truncated panel built from ``lines``;
-* ``applied``: the delivery ids already applied, one row each.
+* ``applied``: the delivery ids already applied.
 
 ``lines`` and ``panel`` are partitioned by a hash bucket of the stay id. A batch
 touches only the buckets of the stays it carries: those buckets of ``lines`` are
@@ -15,11 +15,12 @@ replaced (dynamic partition overwrite). Because a stay is truncated from all its
 current lines, rows cut earlier come back when a new line changes the label
 sequence.
 
-Every step is idempotent: resolving versions over (stored lines + batch) gives
-the same lines when the batch was already merged, and deliveries recorded in
-``applied`` are filtered out first. The batch is recorded last, so a run that
-stops anywhere simply redoes the batch on restart, without losing or
-duplicating rows.
+Lines are compared with the stored ones, not deliveries with the record of applied
+ones: a delivery may be spread over several batches, and a batch that was merged
+before holds nothing newer and changes nothing. New partitions are staged in full
+before any is replaced. When a run stops while replacing them, the next one first
+puts the staged partitions in place, so no row is lost or doubled. A store has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators import panel as P
 from stayline.operators.ordered import current_versions, onset_cut
-from stayline.session import _fs, path_exists, table_path
+from stayline.session import _fs, is_complete, path_exists, source_key, workspace
 from stayline.sources.chart import CHART_ROWS_SCHEMA, PANEL_SCHEMA, normalise_chart, read_chart_rows
 from stayline.spec import ICU, PanelSpec
 
@@ -62,51 +63,77 @@ def applied_deliveries(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema("delivery_id BIGINT, batch STRING").parquet(path)
 
 
+def _newer_lines(batch: DataFrame, stored: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The rows of ``batch`` whose line is not stored yet, or only in an older version."""
+    version = lambda d: F.struct(d["received_at"], d["delivery_id"])
+    stored = stored.select(spec.entity, spec.order, "received_at", "delivery_id")
+    superseded = (
+        batch[spec.entity].eqNullSafe(stored[spec.entity])
+        & batch[spec.order].eqNullSafe(stored[spec.order])
+        & (version(stored) >= version(batch))
+    )
+    return batch.join(stored, superseded, "left_anti")
+
+
+def _install(spark: SparkSession, store: str, staging: str) -> None:
+    """Replace the partitions of ``lines`` and ``panel`` that are staged."""
+    for table in ("lines", "panel"):
+        _overwrite_partitions(spark.read.parquet(f"{staging}/{table}"), f"{store}/{table}")
+    marker, fs = _fs(spark, f"{staging}/installed")
+    fs.create(marker).close()
+
+
+def _finish_interrupted(spark: SparkSession, store: str) -> None:
+    """Put in place what an earlier run staged in full but may have installed only in part."""
+    root, fs = _fs(spark, store)
+    for entry in fs.listStatus(root) if fs.exists(root) else []:
+        staging = entry.getPath().toString()
+        staged = entry.getPath().getName().startswith("staging-") and is_complete(spark, f"{staging}/panel")
+        if staged and not path_exists(spark, f"{staging}/installed"):
+            _install(spark, store, staging)
+
+
 def apply_deliveries(
     rows: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS, spec: PanelSpec = ICU
 ) -> int:
-    """Merge the chart rows of a batch of deliveries into the store.
+    """Merge the chart rows of a batch into the store.
 
-    ``rows`` has the chart-line columns. Deliveries already applied are skipped.
-    Returns the number of buckets rewritten (0 when nothing was new).
+    ``rows`` has the chart-line columns. Returns the number of buckets rewritten
+    (0 when no line was new or newer than the stored one).
     """
     spark = rows.sparkSession
-    new = rows.join(applied_deliveries(spark, store).select("delivery_id"), "delivery_id", "left_anti")
-    new = normalise_chart(new.select(*CHART_ROWS_SCHEMA.fieldNames())).withColumn(
+    _finish_interrupted(spark, store)
+    lines_path = f"{store}/lines"
+    batch = normalise_chart(rows.select(*CHART_ROWS_SCHEMA.fieldNames())).withColumn(
         BUCKET, _bucket(spec.entity, buckets)
-    )
-    new = new.persist()
+    ).persist()
     try:
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
-            return 0
-        lines_path, panel_path = f"{store}/lines", f"{store}/panel"
-        merged = new
+        new = batch
         if path_exists(spark, lines_path):
-            stored = spark.read.parquet(lines_path).where(F.col(BUCKET).isin(touched))
-            merged = new.unionByName(stored.select(*new.columns))
-
-        staging = f"{store}/staging-{uuid.uuid4().hex}"
-        current = current_versions(merged, spec.entity, spec.order, P.newest_first(), spec.block_lines)
-        current.drop("_block").write.partitionBy(BUCKET).parquet(f"{staging}/lines")
-
-        staged_lines = spark.read.parquet(f"{staging}/lines")
-        cut = onset_cut(staged_lines, spec.entity, spec.order, spec.label, spec.block_lines)
-        cut.where("keep").select(*P.PANEL_COLUMNS, BUCKET).write.partitionBy(BUCKET).parquet(f"{staging}/panel")
-
-        _overwrite_partitions(staged_lines, lines_path)
-        _overwrite_partitions(spark.read.parquet(f"{staging}/panel"), panel_path)
-
-        batch_id = uuid.uuid4().hex
-        (
-            new.select("delivery_id").distinct().withColumn("batch", F.lit(batch_id))
-            .write.mode("append").parquet(f"{store}/applied")
-        )
-        src, fs = _fs(spark, staging)
-        fs.delete(src, True)  # the staging folder was made above in this call
+            new = _newer_lines(batch, spark.read.parquet(lines_path), spec)
+        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        if touched:
+            merged = batch.where(F.col(BUCKET).isin(touched))
+            if path_exists(spark, lines_path):
+                stored = spark.read.parquet(lines_path).where(F.col(BUCKET).isin(touched))
+                merged = merged.unionByName(stored.select(*batch.columns))
+
+            staging = f"{store}/staging-{uuid.uuid4().hex}"
+            current = current_versions(merged, spec.entity, spec.order, P.newest_first(), spec.block_lines)
+            current.drop("_block").write.partitionBy(BUCKET).parquet(f"{staging}/lines")
+            cut = onset_cut(
+                spark.read.parquet(f"{staging}/lines"), spec.entity, spec.order, spec.label, spec.block_lines
+            )
+            cut.where("keep").select(*P.PANEL_COLUMNS, BUCKET).write.partitionBy(BUCKET).parquet(f"{staging}/panel")
+            _install(spark, store, staging)
+            src, fs = _fs(spark, staging)
+            fs.delete(src, True)  # the staging folder was made above in this call
+        seen = applied_deliveries(spark, store).select("delivery_id")
+        record = batch.select("delivery_id").distinct().join(seen, "delivery_id", "left_anti")
+        record.withColumn("batch", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(f"{store}/applied")
         return len(touched)
     finally:
-        new.unpersist()
+        batch.unpersist()
 
 
 def read_panel(spark: SparkSession, store: str) -> DataFrame:
@@ -131,10 +158,10 @@ def arrival_batches(rows: DataFrame, n_batches: int) -> DataFrame:
 
 def incremental_panel_merge_job(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """Apply the landed deliveries of ``folder`` to a stored panel in received-at
-    order, ``n_batches`` batches, and return the stored panel. A rerun finds every
-    delivery applied and leaves the store as it is."""
+    order, ``n_batches`` batches, and return the stored panel. The store belongs to
+    the table's path: a rerun leaves it as it is, and new chunks are added to it."""
     src = f"{folder}/chart_rows.parquet"
-    store = table_path(spark, "incremental_panel", src)
+    store = f"{workspace(spark)}/stores/incremental_panel-{source_key(spark, src)}"
     rows = arrival_batches(read_chart_rows(spark, src), n_batches)
     for b in range(n_batches):
         apply_deliveries(rows.where(F.col("arrival_batch") == b).drop("arrival_batch"), store)

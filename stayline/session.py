@@ -83,6 +83,16 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return h.hexdigest()[:16]
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """A short hash of where ``path`` lies, whatever it holds.
+
+    Stores and streams that follow a growing source are named by it, so new data
+    continues them instead of starting afresh.
+    """
+    p, fs = _fs(spark, path)
+    return hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:16]
+
+
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Location of a stored table derived from ``inputs``."""
     return f"{workspace(spark)}/tables/{name}-{input_fingerprint(spark, *inputs)}"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stayline.functions.scalar import strip_suffix
 from stayline.plans.incremental import apply_deliveries, read_panel
 from stayline.plans.panel import MERGED_PANEL_SQL
-from stayline.session import _fs, input_fingerprint, path_exists, workspace
+from stayline.session import _fs, path_exists, source_key, workspace
 from stayline.sources.chart import CHART_ROWS_SCHEMA
 
 BATCH = "batch_id"
@@ -50,8 +50,9 @@ def chart_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Checkpoint and table folder of one named stream over ``source``."""
-    return f"{workspace(spark)}/streams/{name}-{input_fingerprint(spark, source)}"
+    """Checkpoint and table folder of one named stream over ``source``: the same
+    after a restart and when more files have landed there."""
+    return f"{workspace(spark)}/streams/{name}-{source_key(spark, source)}"
 
 
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
