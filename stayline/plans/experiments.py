@@ -133,9 +133,22 @@ def boosted_weighted_experiment_job(spark: SparkSession, folder: str) -> DataFra
     return finish(spark, "boosted_weighted", folder, model.transform(data), WEIGHTED_COLUMNS)
 
 
-def trained_boosted_state(spark: SparkSession, folder: str) -> str:
-    """Directory of the saved boosted state, training it first when absent."""
-    path = model_dir(spark, "boosted", folder)
-    if not is_complete(spark, f"{path}/state_complete"):
-        boosted_experiment_job(spark, folder)
+# ---------------------------------------------------------------- saved models
+
+
+EXPERIMENTS = {"forest": forest_experiment_job, "adaboost": adaboost_experiment_job, "boosted": boosted_experiment_job}
+
+
+def train_missing(spark: SparkSession, folder: str, *names: str) -> None:
+    """The training step of a run: fits those of the named models that no run has saved yet."""
+    for name in names:
+        if not is_complete(spark, f"{model_dir(spark, name, folder)}/scored"):
+            EXPERIMENTS[name](spark, folder)
+
+
+def saved_model_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Directory of a model saved by its experiment. Never trains: it is an error if there is none."""
+    path = model_dir(spark, name, folder)
+    if not is_complete(spark, f"{path}/scored"):
+        raise FileNotFoundError(f"no saved {name} model for {folder}: run its experiment first")
     return path

@@ -37,9 +37,14 @@ def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def chart_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Chart lines read as a stream from a landing folder of Parquet files, or
-    from one Parquet file (its folder, filtered to that file name)."""
-    reader = spark.readStream.schema(CHART_ROWS_SCHEMA)
+    """Chart lines read as a stream of landed files."""
+    return file_stream(spark, path, CHART_ROWS_SCHEMA, files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Rows read as a stream from a landing folder of Parquet files, or from one
+    Parquet file (its folder, filtered to that file name)."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     p, fs = _fs(spark, path)
