@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ("variable", "population")
-# Kernel contributions beyond this many bandwidths are below 1e-17 of the peak.
-KERNEL_REACH = 9.0
+# Beyond this many bandwidths a Gaussian is exactly 0 in double precision.
+KERNEL_REACH = 39.0
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
@@ -120,10 +120,10 @@ def kernel_density(values: DataFrame, points: int = 200) -> DataFrame:
     return _curves(masses, values, points)
 
 
-def binned_kernel_density(values: DataFrame, points: int = 200, cells_per_bandwidth: int = 8, max_cells: int = 1 << 20) -> DataFrame:
+def binned_kernel_density(values: DataFrame, points: int = 200, cells_per_bandwidth: int = 8) -> DataFrame:
     """Gaussian KDE from linearly binned values: each value splits its unit mass
     between the two nearest cells of a grid at most h / ``cells_per_bandwidth``
-    wide, so the kernel work is bounded by the grid, not by the rows."""
+    wide, so the kernel work grows with the cells in use, not with the rows."""
     st = group_stats(values)
     # The finest bandwidth of a variable fixes its grid; one row per variable.
     grid = (
@@ -131,7 +131,7 @@ def binned_kernel_density(values: DataFrame, points: int = 200, cells_per_bandwi
         .join(bounds(values), list(KEYS))
         .withColumn(
             "cells",
-            F.least(F.greatest(F.ceil((F.col("hi") - F.col("lo")) * cells_per_bandwidth / F.col("hmin")), F.lit(1)), F.lit(max_cells)),
+            F.greatest(F.ceil((F.col("hi") - F.col("lo")) * cells_per_bandwidth / F.col("hmin")), F.lit(1)),
         )
         .withColumn("delta", F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / F.col("cells")).otherwise(F.lit(1.0)))
     )

@@ -1,7 +1,7 @@
 """Column profiles of a panel: one aggregation pass per report, reshaped long.
 
 Each report is a single ``agg`` over all columns at once (so the scan count does
-not grow with the number of columns), followed by an ``explode`` of an array of
+not grow with the number of columns; exact quartiles take a pass of their own), followed by an ``explode`` of an array of
 structs that turns the one wide row into one row per column.
 """
 
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayline.operators.ordering import running_totals
+
 
 def unpivot_row(wide: DataFrame, items: Sequence[tuple[str, dict[str, Column]]], key: str = "column_name") -> DataFrame:
     """Turn one wide row into one row per item. ``items`` pairs a key value with
@@ -26,6 +28,39 @@ def unpivot_row(wide: DataFrame, items: Sequence[tuple[str, dict[str, Column]]],
     )
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact quartiles per column, interpolated linearly between neighbouring values.
+
+    Equal values are counted first; running totals of the counts then tell which
+    value holds a wanted rank, so no task needs all the values of a column.
+    """
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_v")).select("_v.*")
+    counts = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = running_totals(counts, "column_name", "value", "n")
+    sizes = totals.groupBy("column_name").agg(F.max("total").alias("size"))  # one row per column
+    ranked = totals.join(F.broadcast(sizes), "column_name")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("total") - F.col("n")) & (rank < F.col("total")), F.col("value")))
+
+    place = {name: (F.col("size") - 1) * F.lit(q) for name, q in QUARTILES.items()}
+    found = ranked.groupBy("column_name", "size").agg(
+        *[at(F.floor(p)).alias(f"{name}_lo") for name, p in place.items()],
+        *[at(F.ceil(p)).alias(f"{name}_hi") for name, p in place.items()],
+    )
+    lo, hi = (lambda name: F.col(f"{name}_lo")), (lambda name: F.col(f"{name}_hi"))
+    return found.select("column_name", *[
+        F.when(lo(name) == hi(name), lo(name))
+        .otherwise((F.ceil(p) - p) * lo(name) + (p - F.floor(p)) * hi(name)).alias(name)
+        for name, p in place.items()
+    ])
+
+
 def describe(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact linear-interpolated quartiles and max of
     numeric columns; count, distinct values, most frequent value (ties to the
@@ -37,7 +72,6 @@ def describe(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Data
             F.avg(c).alias(f"m{i}"),
             F.stddev_samp(c).alias(f"s{i}"),
             F.min(c).cast("double").alias(f"lo{i}"),
-            F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(c).cast("double").alias(f"hi{i}"),
         ]
     wide = df.agg(*aggs)
@@ -50,9 +84,9 @@ def describe(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Data
                 "mean": F.col(f"m{i}"),
                 "std": F.col(f"s{i}"),
                 "min": F.col(f"lo{i}"),
-                "p25": F.col(f"q{i}")[0],
-                "p50": F.col(f"q{i}")[1],
-                "p75": F.col(f"q{i}")[2],
+                "p25": null_d,
+                "p50": null_d,
+                "p75": null_d,
                 "max": F.col(f"hi{i}"),
                 "unique": null_l,
                 "top": null_s,
@@ -62,6 +96,7 @@ def describe(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> Data
         for i, c in enumerate(numeric)
     ]
     out = unpivot_row(wide, items)
+    out = out.drop(*QUARTILES).join(quartiles(df, numeric), "column_name", "left").select(*out.columns)
     for c in text:
         out = out.unionByName(describe_text(df, c))
     return out

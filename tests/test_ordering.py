@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.operators.distributions import histogram
-from stayline.operators.ordering import natural_order, positions_within
+from stayline.operators.ordering import natural_order, positions_within, running_totals
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
@@ -30,3 +30,13 @@ def test_values_on_an_edge_lie_in_their_bin(spark):
     for b in bins:
         inside = [x for x in values if b.bin_lo <= x < b.bin_hi or b.bin == 59 and x >= b.bin_lo]
         assert b.n == len(inside)
+
+
+def test_running_totals_of_one_large_and_one_small_group(spark):
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") < 199_990, "large").otherwise("small").alias("g"), F.col("id").alias("k"), F.lit(2).alias("w")
+    )
+    got = running_totals(rows.repartition(7), "g", "k", "w")
+    start = F.when(F.col("g") == "large", 0).otherwise(199_990)
+    assert got.count() == 200_000
+    assert got.where(F.col("total") != 2 * (F.col("k") - start + 1)).count() == 0
