@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.scalar import strip_suffix
+from stayline.operators.ordered import BLOCK, current_versions, last_rows
+from stayline.operators.panel import newest_first
 from stayline.plans.incremental import apply_deliveries, read_panel
 from stayline.plans.panel import MERGED_PANEL_SQL
 from stayline.session import _fs, path_exists, source_key, workspace
 from stayline.sources.chart import CHART_ROWS_SCHEMA
+from stayline.spec import ICU
 
 BATCH = "batch_id"
 
@@ -65,10 +68,10 @@ def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything landed so far through ``handler`` and stop."""
     query = (
-        stream.writeStream.outputMode(mode).foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -213,90 +216,49 @@ def stream_panel_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 TAIL_MEASURES = ("HR", "MAP", "Resp")
 TAIL_LINES = 10
-TAIL_SCHEMA = "patient_id STRING, n_lines BIGINT, last_line_no INT, HR_mean10 DOUBLE, MAP_mean10 DOUBLE, Resp_mean10 DOUBLE"
-TAIL_STATE = "seen BINARY, kept STRING"
-
-
-def _tail_update(key, batches, state):
-    """applyInPandasWithState body: fold a stay's new lines into its state and
-    emit its current line count, last line and tail means.
-
-    State: a bitmap of the line numbers seen (one bit per line, so counting
-    current lines needs no line list) and, as JSON, the lines that can still be
-    in the window -- the TAIL_LINES highest, each with its version and values.
-    """
-    import json
-
-    import numpy as np
-    import pandas as pd
-
-    cols = ["line_no", "received_at", "delivery_id", *TAIL_MEASURES]
-    new = pd.concat([b[cols] for b in batches], ignore_index=True)
-    new = new.assign(received_at=pd.to_datetime(new["received_at"]).astype("int64"))
-    if state.exists:
-        seen_bytes, kept_json = state.get
-        seen = np.frombuffer(seen_bytes, dtype=np.uint8).copy()
-        kept = pd.DataFrame(json.loads(kept_json), columns=cols)
-        both = pd.concat([kept.astype(new.dtypes.to_dict()), new], ignore_index=True)
-    else:
-        seen = np.zeros(0, dtype=np.uint8)
-        both = new
-    lines = new["line_no"].dropna().to_numpy(dtype=np.int64)
-    lines = lines[lines >= 0]
-    if len(lines):
-        need = int(lines.max()) // 8 + 1
-        if need > len(seen):
-            seen = np.concatenate([seen, np.zeros(need - len(seen), dtype=np.uint8)])
-        np.bitwise_or.at(seen, lines // 8, (1 << (lines % 8)).astype(np.uint8))
-    # the current version of a line: latest arrival, then the larger delivery id
-    both = both.sort_values(["line_no", "received_at", "delivery_id"], ascending=False)
-    both = both.drop_duplicates("line_no", keep="first").head(TAIL_LINES)
-    kept_rows = [[None if pd.isna(v) else v for v in row] for row in both[cols].astype(object).itertuples(index=False)]
-    state.update((seen.tobytes(), json.dumps(kept_rows, default=int)))
-    n_lines = int(np.unpackbits(seen).sum())
-    out = {"patient_id": [key[0]], "n_lines": [n_lines], "last_line_no": [int(both["line_no"].max())]}
-    for c in TAIL_MEASURES:
-        vals = pd.to_numeric(both[c], errors="coerce")
-        out[f"{c}_mean10"] = [float(vals.mean()) if vals.notna().any() else None]
-    yield pd.DataFrame(out)
-
-
-def running_tail_mean(stream: DataFrame) -> DataFrame:
-    """Per stay, updated as lines land: current line count, last line and the
-    mean of HR, MAP and Resp over the ten highest current lines."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    lines = stream.select(
-        strip_suffix("file_name").alias("patient_id"),
-        "line_no", "received_at", "delivery_id",
-        *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in TAIL_MEASURES],
-    )
-    return lines.groupBy("patient_id").applyInPandasWithState(
-        _tail_update, TAIL_SCHEMA, TAIL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+LINE_SCHEMA = "patient_id STRING, line_no INT"
+TAIL_SCHEMA = f"{LINE_SCHEMA}, received_at TIMESTAMP, delivery_id BIGINT, HR DOUBLE, MAP DOUBLE, Resp DOUBLE"
+
+
+def _tail(lines: DataFrame) -> DataFrame:
+    """Each stay's ten highest lines, in their current version."""
+    current = current_versions(lines, "patient_id", "line_no", newest_first(), ICU.block_lines)
+    return last_rows(current.drop(BLOCK), "patient_id", "line_no", TAIL_LINES)
 
 
 def tail_mean_handler(home: str):
-    """Per batch: the stays it updated, with their new values."""
+    """Per batch: the line numbers that landed, and of each stay the ten highest
+    lines. A lower line of the batch can never be among the stay's ten highest."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(batch, f"{home}/partials", batch_id)
+        lines = batch.select(
+            strip_suffix("file_name").alias("patient_id"), "line_no", "received_at", "delivery_id",
+            *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in TAIL_MEASURES],
+        )
+        _write_partial(lines.select("patient_id", "line_no").distinct(), f"{home}/lines", batch_id)
+        _write_partial(_tail(lines), f"{home}/tails", batch_id)
 
     return handle
 
 
 def tail_means(spark: SparkSession, home: str) -> DataFrame:
-    """The latest emitted row of every stay."""
-    rows = _partials(spark, f"{home}/partials", TAIL_SCHEMA)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("patient_id", BATCH)]), BATCH)
-    return rows.groupBy("patient_id").agg(latest.alias("r")).select("patient_id", "r.*")
+    """Per stay: current line count, last line and the mean of HR, MAP and Resp over
+    the ten highest current lines."""
+    counts = _partials(spark, f"{home}/lines", LINE_SCHEMA).select("patient_id", "line_no").distinct()
+    counts = counts.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.max("line_no").alias("last_line_no")
+    )
+    means = _tail(_partials(spark, f"{home}/tails", TAIL_SCHEMA).drop(BATCH)).groupBy("patient_id").agg(
+        *[F.avg(c).alias(f"{c}_mean10") for c in TAIL_MEASURES]
+    )
+    return counts.join(means, "patient_id")
 
 
 def stream_running_tail_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Live ten-hour means of heart rate, mean arterial pressure and respiration."""
     src = f"{folder}/chart_rows.parquet"
     home = stream_home(spark, "running_tail_mean", src)
-    run_available(running_tail_mean(chart_stream(spark, src)), tail_mean_handler(home), f"{home}/checkpoint", "update")
+    run_available(chart_stream(spark, src), tail_mean_handler(home), f"{home}/checkpoint")
     return tail_means(spark, home)
 
 

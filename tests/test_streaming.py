@@ -93,6 +93,6 @@ def test_running_tail_mean_over_many_batches(spark):
     home = tempfile.mkdtemp(prefix="stayline-tail-")
     for chunk in (parts[:1], parts[1:3], parts[3:]):
         move_in(chunk, inbox)
-        stream = S.running_tail_mean(S.chart_stream(spark, inbox, files_per_trigger=1))
-        S.run_available(stream, S.tail_mean_handler(home), f"{home}/checkpoint", "update")
+        stream = S.chart_stream(spark, inbox, files_per_trigger=1)
+        S.run_available(stream, S.tail_mean_handler(home), f"{home}/checkpoint")
     assert_same(S.tail_means(spark, home), duck(folder, S.RUNNING_TAIL_MEAN_SQL))
