@@ -5,8 +5,9 @@ Two generative models of hashed words and word pairs are counted: one of the tar
 says how much more likely an n-gram is in the target; n-grams too rare to tell stay
 near 0. A document is described by its mean log ratio, and by the sum and rate of
 its words that are strongly untypical of the target, so that a few telling words
-count in a long text too. Labelled documents that the target model has not seen turn
-these into log odds, the document's importance weight.
+count in a long text too. Labelled documents turn these into log odds, the document's
+importance weight. A document of the target is compared with the rest of the target,
+without its own counts, so that it looks like any text not seen before.
 
 Documents are then drawn without replacement by weight: Gumbel noise is added to each
 log weight, divided by ``TEMPERATURE``, and the highest ``k`` stay. ``k`` is the number
@@ -75,19 +76,33 @@ def add_slices(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table["slice"].slice(0, 1), "raw": total("raw"), "good": total("good")})
 
 
-def document_scorer(ratio: np.ndarray):
-    """The three features of every document and its number of n-grams."""
+def log_ratio(good: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.log((good + PRIOR) / (expected + PRIOR))
+
+
+def document_scorer(target: np.ndarray, good: np.ndarray, expected: np.ndarray):
+    """The three features of every document and its number of n-grams.
+
+    ``good`` and ``expected`` are the counts of each bucket in the target and those that
+    the raw text lets expect there."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        telling = np.where(ratio < TELLING, ratio, 0)
-        telling[BUCKETS // 2 :] = 0
+        ratio = log_ratio(good, expected)
+        total = max(1, good.sum())
         for batch in batches:
+            ids = np.asarray(batch.column(0).fill_null(-(1 << 63)))
             for texts in text_chunks(batch.column(1)):
                 bucket, owner = ngrams(texts)
                 n = np.bincount(owner, minlength=len(texts))
                 some = np.maximum(n, 1)
-                mean = np.bincount(owner, ratio[bucket], len(texts)) / some
-                against = -np.bincount(owner, telling[bucket], len(texts))
+                ratios = ratio[bucket]
+                own = np.flatnonzero(np.isin(ids[texts.first_row : texts.first_row + len(texts)], target)[owner])
+                if len(own):
+                    _, gram, count = np.unique(owner[own] * BUCKETS + bucket[own], return_inverse=True, return_counts=True)
+                    ratios[own] = log_ratio(good[bucket[own]] - count[gram], expected[bucket[own]] * (1 - n[owner[own]] / total))
+                telling = np.where((ratios < TELLING) & (bucket < BUCKETS // 2), ratios, 0)
+                mean = np.bincount(owner, ratios, len(texts)) / some
+                against = -np.bincount(owner, telling, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first_row, len(texts)), pa.array(n), pa.array(mean), pa.array(np.log1p(against)),
                      pa.array(np.log1p(100 * against / some))],
@@ -111,22 +126,19 @@ def choose_documents(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.expr(good).alias("good")).where("id is not null and good is not null")
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(LABELLED).toPandas().drop_duplicates("id")
-    fit = chosen.sample(frac=0.5, random_state=0)
-    check = chosen.drop(fit.index)
     noise = -F.log(-F.log((F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)))
 
-    target = fit.loc[fit.good.astype(bool), "id"].to_numpy(dtype=np.int64)
+    target = chosen.loc[chosen.good.astype(bool), "id"].to_numpy(dtype=np.int64)
     sums = docs.mapInArrow(gram_counter(target), "slice int, raw array<long>, good array<long>")
     sums = sums.groupBy("slice").applyInArrow(add_slices, "slice int, raw array<long>, good array<long>").toArrow().sort_by("slice")
     counts = lambda c: np.asarray(sums[c].combine_chunks().flatten()) if len(sums) else np.zeros(BUCKETS)
     expected = counts("raw") / max(1, counts("raw").sum()) * counts("good").sum()
-    ratio = np.log((counts("good") + PRIOR) / (expected + PRIOR))
 
-    scores = scratch.save(docs.mapInArrow(document_scorer(ratio), "id long, n long, " + ", ".join(f"{f} double" for f in FEATURES)))
-    if check.good.nunique() < 2 or not len(target):
+    scores = scratch.save(docs.mapInArrow(document_scorer(target, counts("good"), expected), "id long, n long, " + ", ".join(f"{f} double" for f in FEATURES)))
+    if chosen.good.nunique() < 2 or not len(target):
         return scores.select("id", F.lit(0.0).alias("log_weight"), noise.alias("draw"), (F.col("n") > 0).alias("kept"))
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scores)
-    marks = docs.sparkSession.createDataFrame(check.assign(label=check.good.astype(float))[["id", "label"]], "id long, label double")
+    marks = docs.sparkSession.createDataFrame(chosen.assign(label=chosen.good.astype(float))[["id", "label"]], "id long, label double")
     seen = features.where("n > 0").join(F.broadcast(marks), "id")  # at most LABELLED rows
     if seen.agg(F.count_distinct("label")).first()[0] < 2:
         return scores.select("id", F.lit(0.0).alias("log_weight"), noise.alias("draw"), (F.col("n") > 0).alias("kept"))
