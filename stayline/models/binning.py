@@ -2,9 +2,9 @@
 
 Each feature gets a sorted list of thresholds; a row's bin for the feature is the
 number of thresholds below its value, so "value <= thresholds[b]" is the same
-test as "bin <= b". Low-cardinality features (at most ``max_bins`` distinct
-values, such as the age group) keep every distinct value as its own bin;
-continuous ones get approximate quantiles. Learning then only needs histograms
+test as "bin <= b". Categorical features keep every distinct value as its own bin,
+and so do numeric ones with at most ``max_bins`` values; other numeric features get
+approximate quantiles. Learning then only needs histograms
 of (feature, bin) sums, which are small whatever the number of rows.
 """
 
@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# A category costs a histogram cell in every node; an id-like column is an error, not a feature.
+MAX_CATEGORIES = 1000
+
+
 class FeatureBins:
     def __init__(self, thresholds: Sequence[Sequence[float]], values: Sequence[Sequence[float] | None]):
         self.thresholds = [list(t) for t in thresholds]
@@ -28,10 +32,11 @@ class FeatureBins:
         self.values = [list(v) if v is not None else None for v in values]
 
     @classmethod
-    def fit(cls, df: DataFrame, n_features: int, features: str = "features", max_bins: int = 64) -> FeatureBins:
+    def fit(cls, df: DataFrame, n_features: int, features: str = "features", max_bins: int = 64, categorical: Sequence[int] = ()) -> FeatureBins:
         """Thresholds from one pass of sketches: an approximate distinct count and
         approximate quantiles per feature; exact distinct values only for features
-        the sketch shows to be low-cardinality (a bounded set).
+        the sketch shows to be low-cardinality (a bounded set) and for the
+        ``categorical`` ones, which may have up to MAX_CATEGORIES.
 
         The features are unpivoted to (feature, value) rows and grouped by
         feature, so each sketch is one aggregate over a small group key instead
@@ -45,7 +50,10 @@ class FeatureBins:
                 F.percentile_approx("v", probs, 10000).alias("q"),
             ).collect()
         }
-        small = [i for i in range(n_features) if i in stats and stats[i]["d"] <= 2 * max_bins]
+        wide = [i for i in categorical if i in stats and stats[i]["d"] > MAX_CATEGORIES]
+        if wide:
+            raise ValueError(f"categorical features {wide} have more than {MAX_CATEGORIES} values")
+        small = [i for i in range(n_features) if i in stats and (i in categorical or stats[i]["d"] <= 2 * max_bins)]
         distinct = {}
         if small:
             sets = long.where(F.col("f").isin(small)).groupBy("f").agg(F.collect_set("v").alias("s")).collect()
@@ -54,7 +62,7 @@ class FeatureBins:
         row = {f"q{i}": (stats[i]["q"] if i in stats else None) for i in range(n_features)}
         thresholds, values = [], []
         for i in range(n_features):
-            if i in distinct and len(distinct[i]) <= max_bins:
+            if i in distinct and (i in categorical or len(distinct[i]) <= max_bins):
                 vals = distinct[i]
                 thresholds.append(vals[:-1])
                 values.append(vals)

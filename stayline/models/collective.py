@@ -7,7 +7,7 @@ of a single stage run together and exchange those histograms with
 ``allGather``, so a whole fit is one stage. Each task keeps only its own
 partition of the training rows; only histograms cross the network, and every
 task adds them in the same (partition) order, so all of them take the same
-decisions and the result is deterministic.
+decisions. How many tasks share the work does not change the model.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-# Upper bound on barrier tasks; all of them must be scheduled at once.
-MAX_TASKS = 256
+# Labelled rows that a fit uses at most. A larger training set is sampled down to about
+# this many by a hash of its rows, so that the tasks of a fit hold a bounded share.
+TRAINING_ROWS = 12_800_000
 ROWS_PER_TASK = 50_000
 
 
@@ -52,31 +56,37 @@ class Collective:
 
 
 def task_count(df: DataFrame, rows: int) -> int:
-    sc = df.sparkSession.sparkContext
-    slots = max(1, sc.defaultParallelism)
-    return int(max(1, min(slots, MAX_TASKS, -(-rows // ROWS_PER_TASK))))
+    """Tasks of about ROWS_PER_TASK rows, as far as the session can run them at once."""
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return int(max(1, min(slots, -(-rows // ROWS_PER_TASK))))
 
 
-def run_barrier(df: DataFrame, columns: list[str], fit: Callable[[dict, Collective], dict | None], rows: int) -> dict:
+def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
+    """Values of a column; an array column gives all its elements in a row."""
+    flat = column.combine_chunks()
+    return (flat.flatten() if pa.types.is_list(flat.type) else flat).to_numpy(zero_copy_only=False)
+
+
+def run_barrier(df: DataFrame, fit: Callable[[dict, Collective], dict]) -> dict:
     """Run ``fit(arrays, collective)`` in every task of one barrier stage over the
     rows of ``df`` and return what task 0 returns (the model description).
 
-    ``arrays`` maps each column to a numpy array of the task's rows (array
-    columns become 2-D)."""
-    n_tasks = task_count(df, rows)
-    data = df.select(*columns).repartition(n_tasks)
+    ``arrays`` maps each column to a numpy array of the task's rows. Column ``key``
+    is a hash of the row; beyond TRAINING_ROWS rows it decides which ones are used."""
+    rows = df.count()
+    if rows > TRAINING_ROWS:
+        df = df.where(F.pmod("key", F.lit(1 << 30)) < int(TRAINING_ROWS / rows * (1 << 30)))
+    schema = to_arrow_schema(df.schema)
 
-    def task(it: Iterator) -> Iterator[str]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = BarrierTaskContext.get()
-        rows_ = list(it)
-        arrays = {}
-        for i, c in enumerate(columns):
-            arrays[c] = np.asarray([r[i] for r in rows_], dtype=np.float64)
+        table = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
         # A single task has nothing to exchange; skip the coordinator round trips.
         peers = ctx if len(ctx.getTaskInfos()) > 1 else None
-        out = fit(arrays, Collective(peers))
-        if ctx.partitionId() == 0 and out is not None:
-            yield json.dumps(out)
+        out = fit({c: to_numpy(table[c]) for c in table.column_names}, Collective(peers))
+        if ctx.partitionId() == 0:
+            yield pa.RecordBatch.from_pydict({"model": [json.dumps(out)]})
 
-    results = data.rdd.barrier().mapPartitions(task).collect()
-    return json.loads(results[0])
+    tasks = task_count(df, min(rows, TRAINING_ROWS))
+    models = df.repartition(tasks).mapInArrow(task, "model string", barrier=True).collect()  # one row, from task 0
+    return json.loads(models[0]["model"])

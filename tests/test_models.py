@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.models import adaboost as A
 from stayline.models import boosting as B
+from stayline.models import collective
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,31 @@ def test_one_split_tree_is_the_gain_best(spark, rows):
     assert np.allclose(np.sort(got["m"].to_numpy()[order]), np.sort(want[ref]))
     assert np.allclose(Xg[order], X[ref])
     assert np.allclose(got["m"].to_numpy()[order], want[ref])
+
+
+def test_task_count_does_not_change_the_trees(spark, rows, monkeypatch):
+    df, _, _ = rows
+    p = B.Params(n_trees=5, max_depth=3, rate=0.3, subsample=0.5)
+
+    def splits():
+        model = B.fit_boosted(df, ["f0", "f1", "f2"], p)
+        return [(t, n.id, n.feature, n.threshold, n.left_values, round(n.value, 9)) for t, tree in enumerate(model.trees) for n in tree.nodes.values()]
+
+    one = splits()
+    monkeypatch.setattr(collective, "ROWS_PER_TASK", 100)
+    assert collective.task_count(df, 400) == 4
+    assert splits() == one
+
+
+def test_every_category_keeps_its_side(spark):
+    """150 categories, the odd ones positive: one categorical split tells them apart."""
+    df = spark.createDataFrame([([float(c), 0.0], c % 2) for c in range(-10, 140) for _ in range(4)], "features array<double>, label int")
+    p = B.Params(n_trees=1, max_depth=1, rate=1.0, positive_weight=1.0, min_child=0.0)
+    scored = B.fit_boosted(df, ["category", "other"], p).transform(df)
+    assert scored.where("predicted != label").count() == 0
+
+
+def test_larger_training_sets_are_sampled_to_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(collective, "TRAINING_ROWS", 1000)
+    df = spark.range(10_000).select(F.xxhash64("id").alias("key"))
+    assert 800 < collective.run_barrier(df, lambda a, _: len(a["key"])) < 1200
