@@ -14,8 +14,9 @@ A key met in ``MIN_DOCS`` documents within one task is surely frequent: all its
 lines there but one are settled at once, and one entry with their number goes to
 the shard. A line that every document holds thus adds a few entries for each task.
 
-Every row counts as a document, also when rows share an id. Null or empty text is
-one empty line. Rows without an id count as having the smallest one.
+Every row counts as a document, also when rows share an id; rows that share the
+largest id all keep the line. Null or empty text is one empty line. Rows without an
+id count as having the smallest one.
 """
 
 from __future__ import annotations
@@ -146,13 +147,17 @@ def key_finder(min_chars: int, min_docs: int, shards: int):
                 keys, ids = keys[new], all_ids[texts.first_row + row[new]]
                 order = np.lexsort((ids, keys))
                 keys, ids = keys[order], ids[order]
-                first = np.flatnonzero(np.r_[np.ones(min(len(keys), 1), dtype=bool), keys[1:] != keys[:-1]])
-                n = np.diff(np.r_[first, len(keys)])
-                many = np.repeat(n >= min_docs, n)
-                last = np.zeros(len(keys), dtype=bool)
-                last[first + n - 1] = True
-                counts = np.where(many, np.where(last, np.repeat(n, n), 0), 1).astype(np.int64)
-                # entries that count 0 are settled unless they tie with the largest id
+                # rows that share key and id are one entry, so only a key's last entry has its largest id
+                one = np.ones(min(len(keys), 1), dtype=bool)
+                first = np.flatnonzero(np.r_[one, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
+                rows = np.diff(np.r_[first, len(keys)])
+                keys, ids = keys[first], ids[first]
+                first = np.flatnonzero(np.r_[one, keys[1:] != keys[:-1]])
+                entries = np.diff(np.r_[first, len(keys)])
+                n = np.repeat(np.add.reduceat(rows, first) if len(first) else rows, entries)
+                last = np.r_[keys[1:] != keys[:-1], one]
+                # entries that count 0 are settled
+                counts = np.where(n >= min_docs, np.where(last, n, 0), rows).astype(np.int64)
                 place = np.where(counts > 0, place_of(keys, shards), place_of(ids, shards))
                 yield pack(ENTRIES, place, (keys, ids, counts))
 

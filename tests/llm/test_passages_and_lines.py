@@ -67,6 +67,15 @@ def test_rows_that_share_an_id_or_have_none(documents, prose):
     assert sorted((r.id is None, r.n_dropped) for r in lines) == [(False, 0), (False, 0), (False, 0), (True, 1)]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_frequent_line_stays_where_rows_share_the_largest_id(documents, prose, partitions):
+    same, without, line = prose(1, 30), prose(2, 30), prose(3, 30)
+    rows = [(7, same)] * 5 + [(None, without)] * 5 + [(k, line) for k in (1, 2, 3, 9, 9, 9)]
+    got = remove_frequent_lines(documents(rows, partitions)).collect()
+    assert sorted((r.id or 0, r.text) for r in got) == sorted(
+        [(7, same)] * 5 + [(0, without)] * 5 + [(1, ""), (2, ""), (3, "")] + [(9, line)] * 3)
+
+
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     assert remove_frequent_lines(documents([])).collect() == []
