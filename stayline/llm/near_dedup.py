@@ -12,9 +12,10 @@ lower case. Two documents are linked when their sets overlap by at least
    Two sets at 80 percent meet in some tree with a chance above 0.99999, in a dense
    region above 0.999.
 3. Candidates form clusters. Within each, links are confirmed on the full sets,
-   until every node is reached or compared with all that it does not reach. A
-   cluster too large for one task is cut into tiles and each pair of tiles is a
-   task of its own, so no group has to fit in one place and nothing is capped.
+   until every node is reached or compared with all that it does not reach. In a
+   cluster too large for one task the candidate pairs are confirmed first. Only sets
+   that this leaves in different groups are then compared, by pairs of tiles, each a
+   task of its own. So no group has to fit in one place and nothing is capped.
 
 Documents without words have an empty set and no links. Of rows that share an id,
 each gets the group of its own text; groups with the same smallest id are one. Rows
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.graph import components
@@ -208,6 +209,72 @@ def set_writer(size: int):
     return write
 
 
+def checked(sets: DataFrame, weighed: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) of the units in ``sets``; ``weighed`` has the shingles ``n`` of every row of them."""
+    total = weighed.agg(F.sum("n")).first()[0] or 0
+    bins = max(1, -(-total // max(1, TILE_SHINGLES // 4)))
+    binned = sets.withColumn("bin", F.pmod(F.xxhash64("component", "low", "high"), F.lit(bins)))
+    return binned.select("bin", "component", "low", "high", "id", "shingles").groupBy("bin").applyInArrow(tile_checker(percent), "a long, b long")
+
+
+def tiles_for(n: Column) -> Column:
+    return F.ceil(n / F.lit(TILE_SHINGLES)).cast("int")
+
+
+def star_units(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Units that hold each ``a`` together with its ``b``; those around one ``b`` are dealt to as many as they need."""
+    around = pairs.join(weights.withColumnRenamed("id", "a"), "a")
+    hubs = around.groupBy("b").agg(tiles_for(F.sum("n")).alias("parts"))
+    ends = around.join(hubs, "b").select(F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), "parts").cast("int").alias("low"), "n")
+    centres = hubs.join(weights.withColumnRenamed("id", "b"), "b").select(
+        F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"), "n")
+    return ends.union(centres).select("id", F.col("b").alias("component"), "low", F.col("low").alias("high"), "n")
+
+
+def tile_units(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Units in which every two sets of a cluster meet that are not yet in one group.
+
+    A group of more than a tile has tiles of its own, which are never paired with each other."""
+    member = large.join(groups.select("id", F.col("component").alias("group")), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    sizes = member.groupBy("component", "group").agg(F.sum("n").alias("total"))
+    before = Window.partitionBy("component").orderBy("group")
+    own = sizes.where(F.col("total") > TILE_SHINGLES).withColumn("own", tiles_for(F.col("total")))
+    own = own.select("component", "group", "own", (F.sum("own").over(before) - F.col("own")).alias("start"))
+    shared = F.sum(F.when(F.col("total") <= TILE_SHINGLES, F.col("total")).otherwise(0))
+    alone = F.sum(F.when(F.col("total") > TILE_SHINGLES, tiles_for(F.col("total"))).otherwise(0))
+    tiles = sizes.groupBy("component").agg(tiles_for(shared).alias("shared"), alone.alias("alone"))
+    start = F.col("shared") + F.col("start")
+    dealt = member.join(tiles, "component").join(own, ["component", "group"], "left").select(
+        "id", "component", "n", F.when(F.col("own").isNull(), F.pmod(F.xxhash64("id"), "shared")).otherwise(
+            start + F.pmod(F.xxhash64("id"), "own")).cast("int").alias("tile"),
+        F.sequence(F.lit(0), (F.col("shared") + F.col("alone") - 1).cast("int")).alias("all"),
+        F.coalesce(start, F.lit(-1)).alias("start"), F.coalesce("own", F.lit(0)).alias("own"))
+    others = F.filter("all", lambda t: (t < F.col("start")) | (t >= F.col("start") + F.col("own")))
+    return dealt.withColumn("other", F.explode(others)).select(
+        "id", "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "n")
+
+
+def large_cluster_links(large: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links that connect the sets of clusters larger than a tile exactly as all their links would."""
+    weights = large.select("id", "n")
+
+    def confirm(units: DataFrame) -> DataFrame:
+        units = scratch.save(units)
+        return scratch.save(checked(units.join(sets, "id"), units, percent))
+
+    pairs = candidates.where("a <> b").join(large.select(F.col("id").alias("a")), "a", "left_semi")
+    pairs = scratch.save(pairs.groupBy("a", "b").agg(F.count("*").alias("trees")))
+    closest = pairs.groupBy("a").agg(F.max(F.struct("trees", "b"))["b"].alias("b"))
+    links = confirm(star_units(closest, weights))
+    groups = scratch.save(components(links, scratch))
+    group_of = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
+        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    links = links.union(confirm(star_units(apart, weights)))
+    groups = scratch.save(components(links, scratch))
+    return links.union(confirm(tile_units(large, groups)))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id`` (the smallest id of
     its group, itself included) and ``kept`` (true for that smallest id)."""
@@ -217,18 +284,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = scratch.save(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("rep"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n")))
 
-    clusters = scratch.save(components(candidate_pairs(nodes, scratch), scratch))
-    weighed = clusters.join(nodes.groupBy(F.col("rep").alias("id")).agg(F.sum("n").alias("n")), "id")
-    tiles = weighed.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(TILE_SHINGLES)).cast("int").alias("tiles"))
-    member = clusters.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
-    sets = docs.join(member, "id").select("text", "id", "component", "tile", "tiles").mapInArrow(
-        set_writer(words), "id long, component long, tile int, tiles int, shingles binary")
-    units = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "id", "shingles")
-    total = weighed.agg(F.sum("n")).first()[0] or 0
-    bins = max(1, -(-total // (TILE_SHINGLES // 4)))
-    units = units.withColumn("bin", F.pmod(F.xxhash64("component", "low", "high"), F.lit(bins)))
-    links = units.groupBy("bin").applyInArrow(tile_checker(percent), "a long, b long")
+    candidates = candidate_pairs(nodes, scratch)
+    clusters = components(candidates, scratch).join(nodes.groupBy(F.col("rep").alias("id")).agg(F.sum("n").alias("n")), "id")
+    clusters = scratch.save(clusters)
+    sizes = clusters.groupBy("component").agg((F.sum("n") > TILE_SHINGLES).alias("large"))
+    member = scratch.save(clusters.join(sizes, "component"))
+    small, large = member.where("not large"), member.where("large").select("id", "component", "n")
+    sets_of = lambda members: docs.join(members, "id").select("text", "id", "component").mapInArrow(
+        set_writer(words), "id long, component long, shingles binary")
+    links = checked(sets_of(small).withColumns({"low": F.lit(0), "high": F.lit(0)}), small, percent)
+    if not large.isEmpty():
+        sets = scratch.save(sets_of(large).select("id", "shingles"))
+        links = links.union(large_cluster_links(large, candidates, sets, percent, scratch))
     groups = scratch.save(components(links, scratch))
 
     of_set = scratch.save(nodes.join(groups, nodes.rep == groups.id, "left").select("set_key", F.coalesce("component", "rep").alias("component_id")))

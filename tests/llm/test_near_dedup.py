@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from stayline.llm import near_dedup
 from stayline.llm.graph import components
 from stayline.llm.near_dedup import near_duplicates
 from stayline.llm.storage import Scratch
@@ -54,6 +55,39 @@ def test_a_cluster_cut_into_tiles_stays_whole(documents, prose, monkeypatch):
     assert {x.component_id for x in got} == {0} and sum(x.kept for x in got) == 1
 
 
+def test_no_task_gets_a_share_of_a_large_cluster(documents, prose, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 400)
+    tile_checker = near_dedup.tile_checker
+
+    def bounded(percent):
+        check = tile_checker(percent)
+
+        def run(table):
+            assert sum(len(s) // 8 for s in table["shingles"].to_pylist()) < 10 * 400
+            return check(table)
+
+        return run
+
+    monkeypatch.setattr(near_dedup, "tile_checker", bounded)
+    base = prose(1, 120).split()
+    rows = [(k, " ".join([*base[: k % 97], "x" + str(k), *base[k % 97 + 1 :]])) for k in range(400)]
+    assert {x.component_id for x in near_duplicates(documents(rows)).collect()} == {0}
+
+
+def test_groups_within_large_clusters_equal_brute_force(documents, prose, monkeypatch):
+    """Chains of texts, each with some more words exchanged, have candidates that are no links."""
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 300)
+    r, rows = random.Random(3), []
+    for chain in range(3):
+        text = prose(chain, 100).split()
+        for _ in range(25):
+            for _ in range(r.randint(1, 5)):
+                text[r.randrange(len(text))] = "edit" + str(r.random())
+            rows.append((len(rows), " ".join(text)))
+    got = {x.id: (x.n_shingles, x.component_id, x.kept) for x in near_duplicates(documents(rows)).collect()}
+    assert got == brute(rows, 5, 80)
+
+
 def test_missing_and_shared_ids(documents, prose):
     got = near_duplicates(documents([(None, prose(1, 40)), (3, prose(1, 40)), (3, prose(2, 40)), (4, prose(2, 40)), (5, None)])).collect()
     assert sorted((str(x.id), str(x.component_id), x.kept) for x in got) == [
