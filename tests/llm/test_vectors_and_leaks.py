@@ -59,3 +59,14 @@ def test_leaks_equal_brute_force(spark, documents, prose, monkeypatch):
         got = {(x.doc_id, x.item_id): (x.first_word, x.n_words) for x in benchmark_leaks(documents(docs), benchmark).collect()}
         assert got == expected
     assert benchmark_leaks(documents(docs), benchmark.limit(0)).collect() == []
+
+
+def test_short_items_are_found_as_a_whole(spark, documents):
+    """Made-up questions and documents."""
+    items = [(1, "Which river runs through Oldtown?"), (2, "True or false?"), (3, "- - - - - -"), (4, "which river runs through Oldtown"),
+             (5, "Name the seven small towns that lie along the northern coast road.")]
+    docs = [(10, 'They asked: "Which river runs\nthrough OLDTOWN?" Nobody knew. Which river runs through Oldtown?'), (11, "True or false? * * * * * * *"),
+            (12, "Which river runs through Newtown?"), (13, "Name the seven small towns that lie along the northern coast road."), (14, "Which river"),
+            (15, "runs through Oldtown?"), (16, None)]
+    got = benchmark_leaks(documents(docs, 1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((x.doc_id, x.item_id, x.first_word, x.n_words) for x in got) == [(10, 1, 2, 10), (10, 4, 2, 10), (13, 5, 0, 12)]
