@@ -3,20 +3,24 @@
 A page is read as a stream of parser events into lines, one for each block of text.
 Each line has a ratio of text to tags, which is high in running prose and low in
 menus and link lists. The ratios are smoothed with a Gaussian over neighbouring lines
-and split by a threshold; lines above it are the core. The core selects regions (the
-innermost article, section or division around a line), and a selected region keeps
-all its lines, so short paragraphs within an article stay.
-
-What an element declares itself to be counts before its text does: scripts, forms,
-menus, footers, adverts, notices and reader comments never become lines, and where
-the core reaches into an article, nothing outside articles is kept.
+and split by a threshold; lines above it are the core. Where the core reaches into an
+article, all lines of articles are kept and nothing else. Elsewhere the innermost
+region around the whole core is kept, without lines that are only a link and have no
+core line in their own division, so short paragraphs stay and menus go.
+
+What an element declares itself to be counts before its text does: scripts never become
+lines, and forms, menus, footers, adverts, notices and reader comments are left out.
+Page layouts also put such names on elements around the article. So an element stays if
+it holds the page's main element, its only articles or, without any, most of its text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +29,19 @@ from pyspark.sql import functions as F
 
 # Elements that never hold an article's text.
 LEFT_OUT = {
-    "head", "script", "style", "noscript", "template", "svg", "canvas", "iframe", "object", "nav", "header", "footer", "aside",
-    "form", "button", "select", "textarea", "dialog", "menu",
+    "head", "script", "style", "noscript", "template", "svg", "canvas", "iframe", "object", "button", "select", "textarea", "dialog", "menu",
 }
-# Words in an element's class, id or role that mark it as something beside the article.
+# Elements beside the article, unless they hold it.
+ASIDE = {"nav", "header", "footer", "aside", "form"}
+# Whole names in an element's class, id or role that mark it as something beside the article.
+MARK = (
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|alert|popup|modal|nav[a-z]*|menu|breadcrumbs?|sidebar|side|"
+    r"footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommend[a-z]*|newsletter|subscribe|signup|login|"
+    r"widget|toolbar|pagination|pager|complementary|contentinfo|search)")
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|side|"
-    r"footer|header|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|"
-    r"widget|toolbar|pagination|pager|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    rf"(?:^|\s)(?:(?:site|top|bottom|left|right)[_-]+)?{MARK}(?:[_-]+(?:{MARK}|box|bar|list|links?|posts?|articles?|section|container|block|area|\d+))*(?=\s|$)",
+    re.I)
+REPLIES = re.compile(r"comment|disqus|replies|respond", re.I)
 REGIONS = {"article", "main", "section", "div", "td", "body"}
 ARTICLES = {"article", "main"}
 BLOCKS = REGIONS | {
@@ -44,26 +53,38 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    article: bool
+    beside: tuple[int, ...]  # the elements around it that are marked as beside the article
+    link: bool  # all its text is in links
+
+
 class LineReader(HTMLParser):
-    """Collects lines as (text, tags, region, in an article)."""
+    """Collects the lines of a page, its regions and the elements marked as beside the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.skipped_from: int | None = None
         self.regions: list[tuple[int, int, bool]] = [(-1, 0, False)]  # depth, number, in an article
-        self.n_regions = 1
+        self.parents = [0]  # of each region
+        self.marked: list[tuple[int, int, int]] = []  # depth, number, tags before it
+        self.holds: list[set[str]] = []  # of each marked element: main or article within, or replies
+        self.plain = False  # the line has text outside links
         self.parts: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             _, region, article = self.regions[-1]
-            self.lines.append((text, self.tags, region, article))
+            self.lines.append(Line(text, self.tags, region, article, tuple(number for _, number, _ in self.marked), not self.plain))
             self.tags = 0
-        self.parts = []
+        self.parts, self.plain = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped_from is None:
@@ -79,12 +100,20 @@ class LineReader(HTMLParser):
         if self.skipped_from is None:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             hidden = any(k == "hidden" for k, _ in attrs)
-            if tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and (hidden or BESIDE.search(named)):
+            if tag in LEFT_OUT or hidden and tag not in ("html", "body", "article", "main"):
                 self.end_line()
                 self.skipped_from = depth
-            elif tag in REGIONS:
-                self.regions.append((depth, self.n_regions, self.regions[-1][2] or tag in ARTICLES))
-                self.n_regions += 1
+                return
+            if tag in ASIDE or tag not in ("html", "body", "article", "main") and BESIDE.search(named):
+                self.end_line()
+                self.marked.append((depth, len(self.holds), self.tags))
+                self.holds.append({"replies"} if REPLIES.search(named) else set())
+            if tag in ARTICLES:
+                for _, number, _ in self.marked:
+                    self.holds[number].add(tag)
+            if tag in REGIONS:
+                self.parents.append(self.regions[-1][1])
+                self.regions.append((depth, len(self.parents) - 1, self.regions[-1][2] or tag in ARTICLES))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,8 +129,12 @@ class LineReader(HTMLParser):
             return
         depth = len(self.open) - 1 - self.open[::-1].index(tag)
         # an inline or paragraph end never closes the region around it
-        if tag not in REGIONS | LEFT_OUT | {"html"} and any(t in REGIONS | LEFT_OUT for t in self.open[depth + 1 :]):
+        if tag not in REGIONS | LEFT_OUT | ASIDE | {"html"} and any(t in REGIONS | LEFT_OUT | ASIDE for t in self.open[depth + 1 :]):
             return
+        if self.marked and self.marked[-1][0] >= depth:
+            self.end_line()
+            while self.marked and self.marked[-1][0] >= depth:
+                self.tags = self.marked.pop()[2]
         del self.open[depth:]
         if self.skipped_from is not None and depth <= self.skipped_from:
             self.skipped_from = None
@@ -112,6 +145,7 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipped_from is None:
             self.parts.append(data)
+            self.plain = self.plain or "a" not in self.open and not data.isspace()
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -122,25 +156,56 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, weights)[middle] / np.convolve(np.ones(len(values)), weights)[middle]
 
 
+def without_asides(reader: LineReader) -> list[Line]:
+    """The lines outside elements beside the article; such an element stays if it holds the article."""
+    lines = reader.lines
+    stays = {number for number, held in enumerate(reader.holds) if "main" in held}
+    outside = lambda: [line for line in lines if stays.issuperset(line.beside)]
+    if not any(line.article for line in outside()):
+        stays |= {number for number, held in enumerate(reader.holds) if "article" in held}
+    if not any(line.article for line in outside()):
+        density = [len(line.text) / max(1, line.tags) for line in lines]
+        dense = [line for line, d in zip(lines, density, strict=True) if d >= sum(density) / len(density)]
+        size = Counter()
+        for line in dense:
+            size.update(dict.fromkeys(line.beside, len(line.text)))
+        half = sum(len(line.text) for line in dense) / 2
+        stays |= {number for number, n in size.items() if n > half and "replies" not in reader.holds[number]}
+    return outside()
+
+
+def inside_shared(regions: set[int], parents: list[int]) -> list[bool]:
+    """Of each region, whether it lies in the innermost one that holds all of ``regions``."""
+    below = [int(k in regions) for k in range(len(parents))]
+    for k in range(len(parents) - 1, 0, -1):  # a region's number is above its parent's
+        below[parents[k]] += below[k]
+    shared = max(k for k, n in enumerate(below) if n == len(regions))
+    inside = [k == shared for k in range(len(parents))]
+    for k in range(1, len(parents)):
+        inside[k] |= inside[parents[k]]
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by a space; empty if there is none."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    lines = reader.lines
+    lines = without_asides(reader)
     if not lines:
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    ratio = np.array([len(line.text) / max(1, line.tags) for line in lines])
     smoothed = smooth(ratio)
     # a link beside dense prose is dense only by smoothing, so a core line is dense itself too
     dense = np.minimum(ratio, smoothed) >= smoothed.mean() - 1e-9
     dense[ratio.argmax()] = True
     core = [line for line, d in zip(lines, dense, strict=True) if d]
-    in_article = any(line[3] for line in core)
-    regions = {line[2] for line in core if line[3] or not in_article}
-    # sections of a selected article belong to it, whatever their own ratio
-    return " ".join(text for text, _, region, article in lines if region in regions or in_article and article)
+    if any(line.article for line in core):
+        return " ".join(line.text for line in lines if line.article)
+    regions = {line.region for line in core}
+    inside = inside_shared(regions, reader.parents)
+    return " ".join(line.text for line in lines if line.region in regions or not line.link and inside[line.region])
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

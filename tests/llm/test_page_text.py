@@ -19,6 +19,21 @@ def test_without_an_article_the_dense_region_is_kept():
     assert main_text(html) == " ".join(f"Title {PROSE * 3} Yes. {PROSE * 2}".split())
 
 
+def test_layout_names_around_the_article_do_not_hide_it():
+    text = " ".join((PROSE * 3).split())
+    for before, after in [
+        ('<div class="content-sidebar-wrap"><main>', "</main></div>"), ('<div class="elementor-widget">', "</div>"), ('<div class="widget">', "</div>"),
+        ('<form id="search"><article>', "</article></form>"), ('<article><div class="elementor-widget">', "</div></article>"),
+    ]:
+        assert main_text(f'<body><nav><a href=/>Home</a></nav>{before}<p>{PROSE * 3}</p>{after}<div class="ad">Buy</div>') == text
+
+
+def test_paragraphs_in_divisions_of_their_own_stay():
+    links = "".join(f"<div><a href={k}>Go {k}</a></div>" for k in range(5))
+    html = f"<body><div>{links}</div><div><div><p>{PROSE * 5}</p></div><div><p>It was short.</p></div><section><p>{PROSE * 4}</p></section></div>"
+    assert main_text(html) == " ".join(f"{PROSE * 5} It was short. {PROSE * 4}".split())
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "v", "plain", "x"), (2, "w", "<div", "x"), (3, "a < b", "<p>a < b &lt;i&gt;</p" * 2, "x"),
             (4, "long", "<article>" + "<p>word</p>" * 30_000, "x")]
