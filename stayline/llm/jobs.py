@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.collocations import collocations
 from stayline.llm.decontaminate import benchmark_leaks
 from stayline.llm.embedding_dedup import linked_vectors
+from stayline.llm.example_packing import pack_examples
 from stayline.llm.language_model import score_texts
 from stayline.llm.line_dedup import remove_frequent_lines
 from stayline.llm.near_dedup import near_duplicates
@@ -80,3 +82,14 @@ def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def training_order_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences in their training order."""
     return training_order(table(spark, folder, "documents"))
+
+
+def packed_examples_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of each document lies in sequences of up to 1024 tokens that need no padding."""
+    packed = pack_examples(table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations(table(spark, folder, "documents"))
