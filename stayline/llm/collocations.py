@@ -17,13 +17,14 @@ and rare words promise most:
    its last wanted phrase. Otherwise more words are opened: those that this score leaves
    possible, or twice the share of the text when there are too few phrases.
 
-Each round reads the texts anew. Tasks learn which words are open from filters of fixed
-size. A filter lets some other words pass; they add phrases with true counts.
+Rounds don't read the texts again but a table of their frequent words as 64-bit keys.
+Tasks learn which words are open from filters of fixed size. A filter lets some other
+words pass; they add phrases with true counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,32 +68,40 @@ class Pieces:
         # the same word of two languages has two keys
         self.keys = mix(span_hashes(self.data, self.starts, self.stops) + languages[self.text])
 
-    def phrases(self, words: int, usable: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and keys of all phrases of so many usable words whose first and last may be ends."""
-        n = len(self.keys) - words + 1
-        if n <= 0:
-            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-        good = ends[:n] & ends[words - 1 :]
-        for k in range(words - 1):
-            good &= self.joined[k : k + n]
-            if k:
-                good &= usable[k : k + n]
-        at = np.flatnonzero(good)
-        return at, phrase_keys(self.keys, at, words)
-
-
-def phrase_keys(keys: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
-    """Keys of the phrases of ``words`` words that start at ``at``; one word keeps its own."""
-    if words == 1:
-        return keys[at]
-    total = np.zeros(len(at), dtype=np.uint64)
-    for k, factor in enumerate(multipliers(words)):
-        total += keys[at + k] * factor
+    def codes(self, usable: np.ndarray, texts: int) -> pa.Array:
+        """For each text, the keys of its words with 0 after each piece and in place of words that are not usable."""
+        ends = np.ones(len(self.keys), dtype=np.int64)
+        ends[:-1] = ~self.joined
+        place = np.arange(len(self.keys)) + np.cumsum(ends) - ends
+        codes = np.zeros(len(self.keys) + int(ends.sum()), dtype=np.uint64)
+        codes[place] = np.where(passes(usable, self.keys), self.keys, 0)
+        first = np.r_[place, len(codes)][np.searchsorted(self.text, np.arange(texts + 1))]
+        return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer((8 * first).astype(np.int32)), pa.py_buffer(codes)])
+
+
+def phrase_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """Keys of phrases given by the keys of their first, second, ... words; one word keeps its own."""
+    if len(words) == 1:
+        return words[0]
+    total = np.zeros(len(words[0]), dtype=np.uint64)
+    for keys, factor in zip(words, multipliers(len(words)), strict=True):
+        total += keys * factor
     return mix(total)
 
 
+def phrases(codes: np.ndarray, words: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and keys of all phrases of so many words whose first and last may be ends."""
+    n = max(0, len(codes) - words + 1)
+    good = ends[:n] & ends[words - 1 : words - 1 + n]
+    for k in range(words):
+        good &= codes[k : k + n] != 0
+    at = np.flatnonzero(good)
+    return at, phrase_keys([codes[at + k] for k in range(words)])
+
+
 def language_keys(languages: pa.Array) -> np.ndarray:
-    return np.concatenate([span_hashes(t.data, t.offsets[:-1], t.offsets[1:]) for t in text_chunks(languages)] or [np.empty(0, np.uint64)])
+    """A key for each language, unlike that of a word with the same letters."""
+    return np.concatenate([mix(span_hashes(t.data, t.offsets[:-1], t.offsets[1:])) for t in text_chunks(languages)] or [np.empty(0, np.uint64)])
 
 
 def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Pieces, pa.Array]]:
@@ -114,85 +123,90 @@ def signed(keys: np.ndarray) -> pa.Array:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, key, n) of the words of each run of texts; the null key has the number of all words."""
+    """(lang, word, key, n) of the words of each run of texts; the null word has the number of all words."""
+    names = ["lang", "word", "key", "n"]
     for pieces, languages in pieces_of(batches):
         keys, first, n = tally(pieces.keys)
-        yield pa.RecordBatch.from_arrays([languages.take(pa.array(pieces.text[first])), signed(keys), pa.array(n)], ["lang", "key", "n"])
+        raw = pieces.data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(pieces.starts[first].tolist(), pieces.stops[first].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([languages.take(pa.array(pieces.text[first])), pa.array(words, pa.string()), signed(keys), pa.array(n)], names)
         per_text = np.bincount(pieces.text, minlength=len(languages))
-        yield pa.RecordBatch.from_arrays([languages, pa.nulls(len(languages), pa.int64()), pa.array(per_text)], ["lang", "key", "n"])
+        none = pa.nulls(len(languages), pa.int64())
+        yield pa.RecordBatch.from_arrays([languages, none.cast(pa.string()), none, pa.array(per_text)], names)
+
+
+def text_coder(usable: np.ndarray):
+    """The usable words of each text as one binary value, see :meth:`Pieces.codes`."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces, languages in pieces_of(batches):
+            yield pa.RecordBatch.from_arrays([pieces.codes(usable, len(languages))], ["codes"])
+
+    return code
 
 
-def phrase_counter(usable: np.ndarray, open_words: np.ndarray):
-    """Counts phrases between open words, with the least and largest key of the words before and after them (0: none)."""
+def code_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The codes of whole texts in runs of bounded size; a longer text is a run of its own."""
+    for batch in batches:
+        column = batch.column(0).cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+        row = 0
+        while row < len(column):
+            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
+            if offsets[stop] > offsets[row]:
+                yield np.frombuffer(data, dtype=np.uint64, count=(offsets[stop] - offsets[row]) // 8, offset=offsets[row])
+            row = stop
+
+
+WORD_KEYS = [f"word{k}" for k in range(LONGEST)]
+SIDES = ["before_low", "before_high", "after_low", "after_high"]
+
+
+def phrase_counter(open_words: np.ndarray):
+    """Counts phrases between open words: their words' keys (null beyond the last), and the least and
+    largest key of the words before and after them (0: none, or a rare word)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "n", "before_low", "before_high", "after_low", "after_high"]
-        for pieces, _ in pieces_of(batches):
-            use, ends = passes(usable, pieces.keys), passes(open_words, pieces.keys)
-            before, after = np.zeros((2, len(pieces.keys)), dtype=np.int64)
-            before[1:] = np.where(pieces.joined, pieces.keys[:-1].view(np.int64), 0)
-            after[:-1] = np.where(pieces.joined, pieces.keys[1:].view(np.int64), 0)
+        for codes in code_runs(batches):
+            ends = passes(open_words, codes)
+            around = np.r_[0, codes.view(np.int64), 0]
             for words in range(2, LONGEST + 1):
-                at, keys = pieces.phrases(words, use, ends)
+                at, keys = phrases(codes, words, ends)
                 if not len(at):
                     continue
                 order = np.argsort(keys, kind="stable")
                 at, keys = at[order], keys[order]
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-                sides = [edge.reduceat(side, first) for side in (before[at], after[at + words - 1]) for edge in (np.minimum, np.maximum)]
-                yield pa.RecordBatch.from_arrays([signed(keys[first]), pa.array(np.diff(np.r_[first, len(keys)])), *map(pa.array, sides)], names)
-
-    return count
-
-
-def phrase_speller(usable: np.ndarray, open_words: np.ndarray, wanted: np.ndarray):
-    """(key, lang, phrase) of the wanted phrases, each once for a run of texts."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, dtype=np.uint64)
-        for pieces, languages in pieces_of(batches):
-            use, ends = passes(usable, pieces.keys), passes(open_words, pieces.keys)
-            raw = pieces.data.tobytes()
-            for words in range(2, LONGEST + 1):
-                at, keys = pieces.phrases(words, use, ends)
-                hit = passes(wanted, keys)
-                keys, first = np.unique(keys[hit], return_index=True)
-                new = ~np.isin(keys, seen)
-                keys, at = keys[new], at[hit][first][new]
-                seen = np.r_[seen if len(seen) < 1 << 20 else seen[:0], keys]
-                spelled = [b" ".join(raw[a:b].split()).decode() for a, b in zip(pieces.starts[at].tolist(), pieces.stops[at + words - 1].tolist(), strict=True)]
+                sides = [edge.reduceat(side, first) for side in (around[at], around[at + words + 1]) for edge in (np.minimum, np.maximum)]
+                own = [signed(codes[at[first] + k]) if k < words else pa.nulls(len(first), pa.int64()) for k in range(LONGEST)]
                 yield pa.RecordBatch.from_arrays(
-                    [signed(keys), languages.take(pa.array(pieces.text[at])), pa.array(spelled, pa.string())], ["key", "lang", "phrase"])
+                    [signed(keys[first]), pa.array(np.diff(np.r_[first, len(keys)])), *map(pa.array, sides), *own], ["key", "n", *SIDES, *WORD_KEYS])
 
-    return spell
+    return count
 
 
 def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every way to cut each (key, lang, phrase) in two: the keys of both parts and how many words they have."""
+    """Every way to cut each phrase (key, its words' keys) in two: the keys of both parts and how many words they have."""
     names = ["key", "cut", "left", "right", "right_words"]
     for batch in batches:
-        row = 0
-        for pieces, languages in pieces_of(iter([batch.select(["lang", "phrase"])])):
-            keys = np.asarray(batch.column(0))[row : row + len(languages)]
-            row += len(languages)
-            size = np.bincount(pieces.text, minlength=len(languages))
-            first = np.cumsum(size) - size
-            for words in range(2, LONGEST + 1):
-                of = np.flatnonzero(size == words)
-                for cut in range(1, words):
-                    parts = phrase_keys(pieces.keys, first[of], cut), phrase_keys(pieces.keys, first[of] + cut, words - cut)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[of]), pa.array(np.full(len(of), cut, np.int32)), *map(signed, parts), pa.array(np.full(len(of), words - cut, np.int32))], names)
+        size = LONGEST - sum(np.asarray(column.is_null()).astype(int) for column in batch.columns[1:])
+        for words in range(2, LONGEST + 1):
+            rows = batch.filter(pa.array(size == words))
+            own = [np.asarray(column).astype(np.int64).view(np.uint64) for column in rows.columns[1 : words + 1]]
+            for cut in range(1, words):
+                sizes = [pa.array(np.full(len(rows), n, np.int32)) for n in (cut, words - cut)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), sizes[0], signed(phrase_keys(own[:cut])), signed(phrase_keys(own[cut:])), sizes[1]], names)
 
 
 def part_counter(wanted: np.ndarray):
     """Counts the phrases of two words or more that the filter lets pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces, _ in pieces_of(batches):
-            every = np.ones(len(pieces.keys), dtype=bool)
+        for codes in code_runs(batches):
             for words in range(2, LONGEST):
-                _, keys = pieces.phrases(words, every, every)
+                _, keys = phrases(codes, words, np.ones(len(codes), dtype=bool))
                 keys, _, n = tally(keys[passes(wanted, keys)])
                 yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["key", "n"])
 
@@ -219,27 +233,31 @@ def best_of(phrases: DataFrame, top: int) -> DataFrame:
     return some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
 
 
-def scored_phrases(docs: DataFrame, words: DataFrame, limits: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
+def spelled(found: DataFrame, words: DataFrame) -> DataFrame:
+    """(key, lang, phrase) of phrases given by their words' keys."""
+    each = found.select("key", F.posexplode(F.array(*WORD_KEYS)).alias("place", "word_key")).join(
+        words.select(F.col("key").alias("word_key"), "lang", "word"), "word_key")
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ")
+    return each.groupBy("key").agg(F.first("lang").alias("lang"), text.alias("phrase"))
+
+
+def scored_phrases(coded: DataFrame, words: DataFrame, limits: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
     """All frequent phrases between open words that stand alone, with the counts and score of their weakest cut."""
-    usable = key_filter(words, F.col("key"))
     open_words = key_filter(words.join(limits, "lang").where(F.col("n") <= F.col("open_to")), F.col("key"))
-    counts = docs.mapInArrow(
-        phrase_counter(usable, open_words), "key long, n long, before_low long, before_high long, after_low long, after_high long")
+    columns = ["key", "n", *SIDES, *WORD_KEYS]
+    counts = coded.mapInArrow(phrase_counter(open_words), ", ".join(f"{c} long" for c in columns))
     grown = counts.groupBy("key").agg(
-        F.sum("n").alias("a"), *[edge(c).alias(c) for edge, c in ((F.min, "before_low"), (F.max, "before_high"), (F.min, "after_low"), (F.max, "after_high"))])
+        F.sum("n").alias("a"), *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in SIDES], *[F.max(c).alias(c) for c in WORD_KEYS])
     always = lambda side: (F.col(f"{side}_low") == F.col(f"{side}_high")) & (F.col(f"{side}_low") != 0)
-    grown = scratch.save(grown.where(F.col("a") >= min_count).select("key", "a", (always("before") | always("after")).alias("extended")))
-
-    spelled = docs.mapInArrow(phrase_speller(usable, open_words, key_filter(grown, F.col("key"))), "key long, lang string, phrase string")
-    spelled = spelled.dropDuplicates(["key"]).join(grown, "key")
     # a phrase of full length has no longer one
-    longest = F.size(F.split("phrase", " ")) == LONGEST
-    alone = scratch.save(spelled.where(longest | ~F.col("extended")).drop("extended"))
+    alone = F.col(WORD_KEYS[-1]).isNotNull() | ~(always("before") | always("after"))
+    grown = scratch.save(grown.where((F.col("a") >= min_count) & alone).select("key", "a", *WORD_KEYS))
+    alone = grown.select("key", "a").join(spelled(grown, words), "key")
 
-    cuts = scratch.save(alone.select("key", "lang", "phrase").mapInArrow(cut_phrases, "key long, cut int, left long, right long, right_words int"))
+    cuts = scratch.save(grown.drop("a").mapInArrow(cut_phrases, "key long, cut int, left long, right long, right_words int"))
     parts = cuts.select(F.when(F.col("cut") > 1, F.col("left")).alias("key")).union(cuts.select(F.when(F.col("right_words") > 1, F.col("right"))))
     parts = scratch.save(parts.where("key is not null").distinct())
-    counted = docs.mapInArrow(part_counter(key_filter(parts, F.col("key"))), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = coded.mapInArrow(part_counter(key_filter(parts, F.col("key"))), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     known = scratch.save(counted.join(parts, "key", "left_semi").union(words.select("key", "n")))
 
     wide = lambda c: F.col(c).cast("decimal(19,0)")
@@ -266,14 +284,17 @@ def collocations(
     """
     scratch = Scratch(docs.sparkSession, "collocations")
     docs = docs.select(F.coalesce(F.col(language_column), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    counted = docs.mapInArrow(count_words, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(count_words, "lang string, word string, key long, n long")
+    counted = counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
     counted = scratch.save(counted.where(F.col("key").isNull() | (F.col("n") >= min_count)))
     words, totals = counted.where("key is not null"), counted.where("key is null").select("lang", F.col("n").alias("n_words"))
 
+    coded = scratch.save(docs.mapInArrow(text_coder(key_filter(words, F.col("key"))), "codes binary"))
+
     share, settled = first_share, []
     limits = scratch.save(first_limits(words, totals, share))
     while not limits.isEmpty():
-        found = scratch.save(best_of(scored_phrases(docs, words, limits, min_count, scratch), top))
+        found = scratch.save(best_of(scored_phrases(coded, words, limits, min_count, scratch), top))
         last = found.where(F.col("rank") == top).select("lang", F.col("score").alias("last"))
         # the least count of a word not opened yet bounds what is missing
         closed = words.join(limits, "lang").where(F.col("n") > F.col("open_to")).groupBy("lang").agg(F.min("n").alias("next"))

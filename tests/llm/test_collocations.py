@@ -37,7 +37,7 @@ def plain_collocations(rows, top, min_count):
 
 def invented_rows():
     draw = random.Random(5)
-    vocabulary = [f"w{i}" for i in range(60)] + ["É", "New", "york", "don't", "a-b"]
+    vocabulary = [f"w{i}" for i in range(60)] + ["É", "New", "york", "don't", "a-b", "de", "en"]
     weights = [1 / (i + 1) for i in range(len(vocabulary))]
     rows = [(None, None), ("en", ""), ("en", "  \t "), ("fr", "... , ;")]
     for i in range(400):
