@@ -39,7 +39,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 FIRST_SHARE = 1 / 16
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 NO_LANGUAGE = "und"
 
 IS_BREAK = np.zeros(256, dtype=bool)
@@ -164,15 +164,30 @@ SIDES = ["before_low", "before_high", "after_low", "after_high"]
 
 
 def phrase_counter(open_words: np.ndarray):
-    """Counts phrases between open words: their words' keys (null beyond the last), and the least and
-    largest key of the words before and after them (0: none, or a rare word)."""
+    """(key, n) of the phrases between open words in each run of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in code_runs(batches):
+            ends = passes(open_words, codes)
+            for words in range(2, LONGEST + 1):
+                keys, _, n = tally(phrases(codes, words, ends)[1])
+                yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["key", "n"])
+
+    return count
+
+
+def phrase_describer(open_words: np.ndarray, wanted: np.ndarray):
+    """The keys of a wanted phrase's words (null beyond the last), and the least and largest key of the
+    words before and after it (0: none, or a rare word)."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in code_runs(batches):
             ends = passes(open_words, codes)
             around = np.r_[0, codes.view(np.int64), 0]
             for words in range(2, LONGEST + 1):
                 at, keys = phrases(codes, words, ends)
+                hit = passes(wanted, keys)
+                at, keys = at[hit], keys[hit]
                 if not len(at):
                     continue
                 order = np.argsort(keys, kind="stable")
@@ -180,10 +195,9 @@ def phrase_counter(open_words: np.ndarray):
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
                 sides = [edge.reduceat(side, first) for side in (around[at], around[at + words + 1]) for edge in (np.minimum, np.maximum)]
                 own = [signed(codes[at[first] + k]) if k < words else pa.nulls(len(first), pa.int64()) for k in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays(
-                    [signed(keys[first]), pa.array(np.diff(np.r_[first, len(keys)])), *map(pa.array, sides), *own], ["key", "n", *SIDES, *WORD_KEYS])
+                yield pa.RecordBatch.from_arrays([signed(keys[first]), *map(pa.array, sides), *own], ["key", *SIDES, *WORD_KEYS])
 
-    return count
+    return describe
 
 
 def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,14 +258,15 @@ def spelled(found: DataFrame, words: DataFrame) -> DataFrame:
 def scored_phrases(coded: DataFrame, words: DataFrame, limits: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
     """All frequent phrases between open words that stand alone, with the counts and score of their weakest cut."""
     open_words = key_filter(words.join(limits, "lang").where(F.col("n") <= F.col("open_to")), F.col("key"))
-    columns = ["key", "n", *SIDES, *WORD_KEYS]
-    counts = coded.mapInArrow(phrase_counter(open_words), ", ".join(f"{c} long" for c in columns))
-    grown = counts.groupBy("key").agg(
-        F.sum("n").alias("a"), *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in SIDES], *[F.max(c).alias(c) for c in WORD_KEYS])
+    frequent = coded.mapInArrow(phrase_counter(open_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("a"))
+    frequent = scratch.save(frequent.where(F.col("a") >= min_count))
+    columns = ["key", *SIDES, *WORD_KEYS]
+    details = coded.mapInArrow(phrase_describer(open_words, key_filter(frequent, F.col("key"))), ", ".join(f"{c} long" for c in columns))
+    grown = details.groupBy("key").agg(*[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in columns[1:]]).join(frequent, "key")
     always = lambda side: (F.col(f"{side}_low") == F.col(f"{side}_high")) & (F.col(f"{side}_low") != 0)
     # a phrase of full length has no longer one
     alone = F.col(WORD_KEYS[-1]).isNotNull() | ~(always("before") | always("after"))
-    grown = scratch.save(grown.where((F.col("a") >= min_count) & alone).select("key", "a", *WORD_KEYS))
+    grown = scratch.save(grown.where(alone).select("key", "a", *WORD_KEYS))
     alone = grown.select("key", "a").join(spelled(grown, words), "key")
 
     cuts = scratch.save(grown.drop("a").mapInArrow(cut_phrases, "key long, cut int, left long, right long, right_words int"))
