@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.llm.keyfilter import key_filter, passes
+from stayline.llm.keyfilter import KeyFilter, key_filter
 from stayline.llm.storage import Scratch
 from stayline.llm.words import LOWER, Texts, mix, multipliers, span_hashes, text_chunks
 
@@ -68,13 +68,13 @@ class Pieces:
         # the same word of two languages has two keys
         self.keys = mix(span_hashes(self.data, self.starts, self.stops) + languages[self.text])
 
-    def codes(self, usable: np.ndarray, texts: int) -> pa.Array:
+    def codes(self, usable: KeyFilter, texts: int) -> pa.Array:
         """For each text, the keys of its words with 0 after each piece and in place of words that are not usable."""
         ends = np.ones(len(self.keys), dtype=np.int64)
         ends[:-1] = ~self.joined
         place = np.arange(len(self.keys)) + np.cumsum(ends) - ends
         codes = np.zeros(len(self.keys) + int(ends.sum()), dtype=np.uint64)
-        codes[place] = np.where(passes(usable, self.keys), self.keys, 0)
+        codes[place] = np.where(usable.passes(self.keys), self.keys, 0)
         first = np.r_[place, len(codes)][np.searchsorted(self.text, np.arange(texts + 1))]
         return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer((8 * first).astype(np.int32)), pa.py_buffer(codes)])
 
@@ -135,7 +135,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([languages, none.cast(pa.string()), none, pa.array(per_text)], names)
 
 
-def text_coder(usable: np.ndarray):
+def text_coder(usable: KeyFilter):
     """The usable words of each text as one binary value, see :meth:`Pieces.codes`."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +163,12 @@ WORD_KEYS = [f"word{k}" for k in range(LONGEST)]
 SIDES = ["before_low", "before_high", "after_low", "after_high"]
 
 
-def phrase_counter(open_words: np.ndarray):
+def phrase_counter(open_words: KeyFilter):
     """(key, n) of the phrases between open words in each run of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in code_runs(batches):
-            ends = passes(open_words, codes)
+            ends = open_words.passes(codes)
             for words in range(2, LONGEST + 1):
                 keys, _, n = tally(phrases(codes, words, ends)[1])
                 yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["key", "n"])
@@ -176,17 +176,17 @@ def phrase_counter(open_words: np.ndarray):
     return count
 
 
-def phrase_describer(open_words: np.ndarray, wanted: np.ndarray):
+def phrase_describer(open_words: KeyFilter, wanted: KeyFilter):
     """The keys of a wanted phrase's words (null beyond the last), and the least and largest key of the
     words before and after it (0: none, or a rare word)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in code_runs(batches):
-            ends = passes(open_words, codes)
+            ends = open_words.passes(codes)
             around = np.r_[0, codes.view(np.int64), 0]
             for words in range(2, LONGEST + 1):
                 at, keys = phrases(codes, words, ends)
-                hit = passes(wanted, keys)
+                hit = wanted.passes(keys)
                 at, keys = at[hit], keys[hit]
                 if not len(at):
                     continue
@@ -214,14 +214,14 @@ def cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [rows.column(0), sizes[0], signed(phrase_keys(own[:cut])), signed(phrase_keys(own[cut:])), sizes[1]], names)
 
 
-def part_counter(wanted: np.ndarray):
+def part_counter(wanted: KeyFilter):
     """Counts the phrases of two words or more that the filter lets pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes in code_runs(batches):
             for words in range(2, LONGEST):
                 _, keys = phrases(codes, words, np.ones(len(codes), dtype=bool))
-                keys, _, n = tally(keys[passes(wanted, keys)])
+                keys, _, n = tally(keys[wanted.passes(keys)])
                 yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["key", "n"])
 
     return count
