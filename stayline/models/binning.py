@@ -23,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 # A category costs a histogram cell in every node; an id-like column is an error, not a feature.
 MAX_CATEGORIES = 1000
+UNKNOWN = 1 << 30
 
 
 class FeatureBins:
@@ -75,10 +76,12 @@ class FeatureBins:
     def n_bins(self, f: int) -> int:
         return len(self.thresholds[f]) + 1
 
-    def bins_column(self, features: str = "features") -> Column:
+    def bins_column(self, features: str = "features", categorical: Sequence[int] = ()) -> Column:
         """Per-row array of bins (count of thresholds below each value), computed
-        over Arrow batches with numpy's binary search."""
+        over Arrow batches with numpy's binary search. A value of a ``categorical``
+        feature that was not fitted gets the bin ``UNKNOWN``, which no split sends left."""
         thresholds = [np.asarray(t, dtype=np.float64) for t in self.thresholds]
+        known = {f: np.asarray(self.values[f]) for f in categorical if self.values[f]}
 
         @pandas_udf(T.ArrayType(T.IntegerType()))
         def to_bins(values: pd.Series) -> pd.Series:
@@ -86,6 +89,8 @@ class FeatureBins:
                 return pd.Series([], dtype=object)
             X = np.stack(values.to_numpy())
             cols = [np.searchsorted(thresholds[f], X[:, f], side="left") for f in range(len(thresholds))]
+            for f, values_of in known.items():
+                cols[f] = np.where(np.isin(X[:, f], values_of), cols[f], UNKNOWN)
             B = np.stack(cols, axis=1).astype(np.int32)
             return pd.Series(list(B))
 
