@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.graph import components
+from stayline.llm.keyfilter import KeyFilter, key_filter
 from stayline.llm.storage import Scratch
 from stayline.llm.words import LOWER, Texts, mix, multipliers, span_hashes, split_words, sum_runs, text_chunks, window_hashes, window_owner
 
@@ -209,6 +210,16 @@ def set_writer(size: int):
     return write
 
 
+def row_filter(ids: KeyFilter):
+    """Only the rows whose id may be among ``ids``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(ids.passes(np.asarray(batch.column(0)))))
+
+    return keep
+
+
 def checked(sets: DataFrame, weighed: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) of the units in ``sets``; ``weighed`` has the shingles ``n`` of every row of them."""
     total = weighed.agg(F.sum("n")).first()[0] or 0
@@ -290,7 +301,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sizes = clusters.groupBy("component").agg((F.sum("n") > TILE_SHINGLES).alias("large"))
     member = scratch.save(clusters.join(sizes, "component"))
     small, large = member.where("not large"), member.where("large").select("id", "component", "n")
-    sets_of = lambda members: docs.join(members, "id").select("text", "id", "component").mapInArrow(
+    # most documents are in no cluster; their texts are dropped before the join can shuffle them
+    clustered = docs.mapInArrow(row_filter(key_filter(member, F.col("id"))), "id long, text string")
+    sets_of = lambda members: clustered.join(members, "id").select("text", "id", "component").mapInArrow(
         set_writer(words), "id long, component long, shingles binary")
     links = checked(sets_of(small).withColumns({"low": F.lit(0), "high": F.lit(0)}), small, percent)
     if not large.isEmpty():

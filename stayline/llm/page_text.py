@@ -48,6 +48,8 @@ BLOCKS = REGIONS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr", "th", "caption", "blockquote", "pre", "figure",
     "figcaption", "hr", "address", "details", "summary", "html",
 }
+# Only the end of such an element closes others of the kind left open within it.
+FIRM = REGIONS | LEFT_OUT | ASIDE | {"html"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
@@ -68,6 +70,7 @@ class LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.n_open: Counter[str] = Counter()
         self.skipped_from: int | None = None
         self.regions: list[tuple[int, int, bool]] = [(-1, 0, False)]  # depth, number, in an article
         self.parents = [0]  # of each region
@@ -97,6 +100,7 @@ class LineReader(HTMLParser):
             return
         depth = len(self.open)
         self.open.append(tag)
+        self.n_open[tag] += 1
         if self.skipped_from is None:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             hidden = any(k == "hidden" for k, _ in attrs)
@@ -104,7 +108,8 @@ class LineReader(HTMLParser):
                 self.end_line()
                 self.skipped_from = depth
                 return
-            if tag in ASIDE or tag not in ("html", "body", "article", "main") and BESIDE.search(named):
+            # an article's own header has its title
+            if tag in ASIDE and not (tag == "header" and self.regions[-1][2]) or tag not in ("html", "body", "article", "main") and BESIDE.search(named):
                 self.end_line()
                 self.marked.append((depth, len(self.holds), self.tags))
                 self.holds.append({"replies"} if REPLIES.search(named) else set())
@@ -125,16 +130,19 @@ class LineReader(HTMLParser):
             self.tags += 1
             if tag in BLOCKS:
                 self.end_line()
-        if tag not in self.open:
-            return
-        depth = len(self.open) - 1 - self.open[::-1].index(tag)
-        # an inline or paragraph end never closes the region around it
-        if tag not in REGIONS | LEFT_OUT | ASIDE | {"html"} and any(t in REGIONS | LEFT_OUT | ASIDE for t in self.open[depth + 1 :]):
+        if not self.n_open[tag]:
             return
+        depth = len(self.open) - 1
+        while self.open[depth] != tag:
+            # an inline or paragraph end never closes the region around it
+            if tag not in FIRM and self.open[depth] in FIRM:
+                return
+            depth -= 1
         if self.marked and self.marked[-1][0] >= depth:
             self.end_line()
             while self.marked and self.marked[-1][0] >= depth:
                 self.tags = self.marked.pop()[2]
+        self.n_open.subtract(self.open[depth:])
         del self.open[depth:]
         if self.skipped_from is not None and depth <= self.skipped_from:
             self.skipped_from = None
@@ -145,7 +153,11 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipped_from is None:
             self.parts.append(data)
-            self.plain = self.plain or "a" not in self.open and not data.isspace()
+            self.plain = self.plain or not self.n_open["a"] and not data.isspace()
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections, known or not, are comments in HTML."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -165,7 +177,8 @@ def without_asides(reader: LineReader) -> list[Line]:
         stays |= {number for number, held in enumerate(reader.holds) if "article" in held}
     if not any(line.article for line in outside()):
         density = [len(line.text) / max(1, line.tags) for line in lines]
-        dense = [line for line, d in zip(lines, density, strict=True) if d >= sum(density) / len(density)]
+        mean = sum(density) / max(1, len(density))
+        dense = [line for line, d in zip(lines, density, strict=True) if d >= mean]
         size = Counter()
         for line in dense:
             size.update(dict.fromkeys(line.beside, len(line.text)))
@@ -201,9 +214,13 @@ def main_text(html: str | None) -> str:
     dense = np.minimum(ratio, smoothed) >= smoothed.mean() - 1e-9
     dense[ratio.argmax()] = True
     core = [line for line, d in zip(lines, dense, strict=True) if d]
-    if any(line.article for line in core):
-        return " ".join(line.text for line in lines if line.article)
     regions = {line.region for line in core}
+    if any(line.article for line in core):
+        # a division of the article without a dense line is a box of links if most of its text is
+        linked = Counter()
+        for line in lines:
+            linked[line.region] += len(line.text) if line.link else -len(line.text)
+        return " ".join(line.text for line in lines if line.article and (line.region in regions or linked[line.region] <= 0))
     inside = inside_shared(regions, reader.parents)
     return " ".join(line.text for line in lines if line.region in regions or not line.link and inside[line.region])
 

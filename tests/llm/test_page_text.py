@@ -1,3 +1,6 @@
+import random
+import time
+
 from stayline.llm.page_text import main_text, page_texts
 
 # Made-up pages for these tests.
@@ -43,3 +46,25 @@ def test_odd_pages(spark):
     assert got[3, "a < b"].text.startswith("a < b <i>")
     assert got[4, "long"].n_chars == 30_000 * 5 - 1
     assert page_texts(frame.limit(0)).collect() == []
+
+
+def test_boxes_of_links_within_an_article_go_and_its_title_stays():
+    links = "".join(f"<li><a href={k}>Another story {k}</a></li>" for k in range(6))
+    html = f"""<article><header><h1>Flood</h1></header><p>{PROSE * 4}</p><div><h3>More</h3><ul>{links}</ul></div>
+    <p>{PROSE * 2}<a href=/x>the map</a></p><div><a href=/t>tweet</a> <a href=/m>mail</a></div></article>"""
+    assert main_text(html) == " ".join(f"Flood {PROSE * 4} {PROSE * 2}the map".split())
+
+
+def test_broken_markup_never_fails():
+    draw = random.Random(2)
+    marks = ["<![foo[", "<![ x", "<![CDATA[ y ]]>", "<!", "<!-", "<!doctype", "<", ">", "</", "<p", "<a href='", "&#x;", "&amp", "]]>", "--", "<?", "<div>", "</div>", "words "]
+    for _ in range(3000):
+        assert isinstance(main_text("".join(draw.choices(marks, k=draw.randint(1, 12)))), str)
+    assert main_text(f"<article><![endif]><p>{PROSE}</p><![foo[ x ></article>") == PROSE.strip()
+
+
+def test_time_grows_with_the_open_tags():
+    page = "<p><b>word " * 60_000
+    start = time.monotonic()
+    assert main_text(page).count("word") == 60_000
+    assert time.monotonic() - start < 30
