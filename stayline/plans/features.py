@@ -13,7 +13,8 @@ from stayline.operators.prepare import Preparation, filled_rows, prepared_column
 from stayline.operators.scaling import ZScaler, zscore_fit
 from stayline.operators.snapshot import mean_snapshot, weighted_snapshot
 from stayline.plans.panel import CURRENT_LINES_CTE, FILLED_PANEL_CTE, chart_path, stored_panel, train_panel
-from stayline.session import is_complete, table_path, write_once
+from stayline.session import is_complete, stored, table_path, write_once
+from stayline.sources.csv import read_panel_csv
 from stayline.spec import AGE_EDGES, ALL_MEASURES, ICU, STAY_BANDS, PanelSpec
 
 SNAPSHOT_COLUMNS = ("patient_id", "folder") + ICU.static + ICU.measures
@@ -136,6 +137,18 @@ def prepare_holdout_panel_job(spark: SparkSession, folder: str) -> DataFrame:
     return prepared_columns(prep.transform(test))
 
 
+def prepare_csv_panels(spark: SparkSession, train: str, test: str) -> DataFrame:
+    """Both merged panels, read from CSV files and prepared with the training means, tagged with their folder.
+
+    A model measure that either panel lacks is left out. Rejected records are stored as a table of their own."""
+    (train_rows, train_bad), (test_rows, test_bad) = (read_panel_csv(spark, path) for path in (train, test))
+    stored(train_bad.withColumn("folder", F.lit("train")).union(test_bad.withColumn("folder", F.lit("test"))), "csv_quarantine")
+    spec = ICU.among(set(train_rows.columns) & set(test_rows.columns))
+    prep = Preparation.fit(train_rows, spec)
+    parts = [prepared_columns(prep.transform(rows), spec).select(F.lit(name).alias("folder"), "*") for name, rows in (("train", train_rows), ("test", test_rows))]
+    return parts[0].union(parts[1])
+
+
 def last_n_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each prepared training stay's last ten lines (all when fewer)."""
     prep = fit_preparation(spark, folder)

@@ -8,7 +8,7 @@ the same jobs run on any panel with an entity column, an order column and a
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The 14 measures the classifiers use (vitals first, then labs).
 MODEL_MEASURES = (
@@ -74,6 +74,10 @@ class PanelSpec:
     block_lines: int = 4096
     extra: dict = field(default_factory=dict)
 
+    def among(self, columns) -> PanelSpec:
+        """This spec without the measures that ``columns`` lack."""
+        return replace(self, measures=tuple(c for c in self.measures if c in columns))
+
     @property
     def prepared_columns(self) -> tuple[str, ...]:
         """Columns of a prepared (bucketed and filled) panel, in order."""
