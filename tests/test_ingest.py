@@ -1,6 +1,8 @@
 import pytest
 from compare import assert_same, data_dir, duck
+from pyspark.sql import Row
 
+from stayline.operators.clean import clean_panel, corrections
 from stayline.plans import ingest as J
 
 CASES = [
@@ -12,6 +14,7 @@ CASES = [
     (J.late_chunk_report_job, J.LATE_CHUNK_REPORT_SQL),
     (J.duplicate_row_report_job, J.DUPLICATE_ROW_REPORT_SQL),
     (J.validate_chart_rows_job, J.VALIDATE_CHART_ROWS_SQL),
+    (J.clean_merged_panel_job, J.CLEAN_MERGED_PANEL_SQL),
 ]
 
 
@@ -27,3 +30,15 @@ def test_parsed_and_rejected_lines_cover_each_line_once(spark, small):
     bad = J.quarantine_bad_lines_job(spark, small).count()
     expected = duck(small, f"WITH {J.CLASSIFIED_CTE} SELECT count(*) AS n FROM classified").n[0]
     assert good + bad == expected
+
+
+def test_cleaning_corrects_what_is_implausible(spark):
+    catalog = [Row(name="HR", lo=20.0, hi=250.0), Row(name="Temp", lo=30.0, hi=43.0), Row(name="HospAdmTime", lo=None, hi=0.0)]
+    values = [("a", 1, 20.0, 98.6, -9e9), ("a", 2, 0.0, 9999.0, 1.0), ("a", 3, None, 43.0, None)]
+    panel = spark.createDataFrame(values, "patient_id string, line_no int, HR double, Temp double, HospAdmTime double")
+    cleaned = clean_panel(panel, catalog)
+    rows = [tuple(r) for r in cleaned.orderBy("line_no").collect()]
+    assert rows == [("a", 1, 20.0, pytest.approx(37.0), -9e9), ("a", 2, None, None, None), ("a", 3, None, 43.0, None)]
+    assert {(r.line_no, r.column, r.old_value) for r in corrections(panel, catalog).collect()} == {
+        (1, "Temp", 98.6), (2, "HR", 0.0), (2, "Temp", 9999.0), (2, "HospAdmTime", 1.0)}
+    assert corrections(cleaned, catalog).isEmpty()
