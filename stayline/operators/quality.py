@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.scalar import nan_to_null
+from stayline.operators.ordering import running_totals
+from stayline.session import stored
 from stayline.sources.chart import DOUBLE_COLUMNS
 from stayline.spec import NUMERIC_COLUMNS
 
@@ -93,46 +95,40 @@ def delivery_duplicates(chart: DataFrame) -> DataFrame:
 
 
 def late_chunks(chart: DataFrame) -> DataFrame:
-    """Deliveries that landed after a delivery of a later part of the same file.
-
-    A delivery d is late when some delivery e of the same file has a higher first
-    line and an earlier received_at. Only chunks that arrived out of order take
-    part in the pairing: d must be late (its received_at is above the earliest
-    received_at among higher-first-line chunks, a running minimum) and e must
-    have overtaken something (its received_at is below the latest received_at
-    among lower-first-line chunks). The pairing is thus bounded by out-of-order
-    chunks, not by all chunks of a file.
+    """Deliveries that landed after a delivery of a later part of the same file, with
+    the number of those and the longest lead among them in whole seconds.
+
+    Of two first lines, the higher one has a 1 at the highest bit where they differ.
+    So each chunk joins one group per bit, with the chunks that agree in all higher
+    bits, and meets every other chunk of its file in exactly one group on opposite
+    sides. There, the later parts that landed before a chunk are a running count in
+    order of arrival. The work is a few rows per chunk, however many of them are late,
+    and a file's groups are spread over many tasks. Equal first lines or arrival times
+    overtake nothing.
     """
-    from pyspark.sql import Window
-
-    chunks = chart.groupBy("delivery_id").agg(
+    chunks = stored(chart.groupBy("delivery_id").agg(
         F.first("file_name").alias("file_name"),
         F.min("line_no").alias("first_line"),
         F.min("received_at").alias("received_at"),
+    ), "chunks")
+    files = chunks.groupBy("file_name").agg(F.min("first_line").alias("_lo"), F.max("first_line").alias("_hi")).where("_lo < _hi")
+    sides = chunks.join(files, "file_name").withColumn("_bit", F.explode(F.expr("sequence(0, length(bin(_lo ^ _hi)) - 1)"))).select(
+        *chunks.columns,
+        F.struct("file_name", "_bit", F.expr("shiftright(first_line, _bit + 1)").alias("prefix")).alias("_group"),
+        F.expr("shiftright(first_line, _bit) & 1").alias("_later_part"),
     )
-    higher = Window.partitionBy("file_name").orderBy(F.col("first_line").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    lower = Window.partitionBy("file_name").orderBy(F.col("first_line").asc()).rangeBetween(Window.unboundedPreceding, -1)
-    flagged = chunks.select(
-        "*",
-        F.min("received_at").over(higher).alias("_earliest_higher"),
-        F.max("received_at").over(lower).alias("_latest_lower"),
-    )
-    late = flagged.where(F.col("received_at") > F.col("_earliest_higher")).select(
-        "delivery_id", "file_name", "first_line", "received_at"
-    )
-    overtakers = flagged.where(F.col("received_at") < F.col("_latest_lower")).select(
-        "file_name", F.col("first_line").alias("_e_first"), F.col("received_at").alias("_e_recv")
-    )
-    pairs = late.join(
-        overtakers,
-        (late.file_name == overtakers.file_name)
-        & (overtakers._e_first > late.first_line)
-        & (overtakers._e_recv < late.received_at),
+    crossed = sides.groupBy("_group").agg(
+        F.min(F.when(F.col("_later_part") == 1, F.col("received_at"))).alias("_earliest"),
+        F.max(F.when(F.col("_later_part") == 0, F.col("received_at"))).alias("_latest"),
+    ).where("_earliest < _latest")
+    out_of_order = sides.join(crossed, "_group").where(
+        F.when(F.col("_later_part") == 1, F.col("received_at") < F.col("_latest")).otherwise(F.col("received_at") > F.col("_earliest"))
+    ).withColumn("_arrival", F.struct("received_at", "_later_part", "delivery_id"))
+    counted = running_totals(out_of_order, "_group", "_arrival", "_later_part", "_overtaken_by").where("_later_part = 0")
+    lead = F.unix_micros("received_at") - F.unix_micros(F.min("_earliest"))
+    return counted.groupBy("delivery_id", "file_name", "first_line", "received_at").agg(
+        F.sum("_overtaken_by").alias("overtaken_by"), F.floor(lead / F.lit(1_000_000)).cast("long").alias("max_lead")
     )
-    lead = F.floor((F.unix_micros(late.received_at) - F.unix_micros(F.col("_e_recv"))) / F.lit(1_000_000)).cast("long")
-    return pairs.groupBy("delivery_id", late.file_name, "first_line", "received_at").agg(
-        F.count(F.lit(1)).alias("overtaken_by"), F.max(lead).alias("max_lead")
-    ).select("delivery_id", "file_name", "first_line", "received_at", "overtaken_by", "max_lead")
 
 
 def range_checks(chart: DataFrame, catalog_rows: list) -> DataFrame:

@@ -13,6 +13,8 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,12 +128,43 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return True
 
 
+_open_blocks: list[list[str]] = []  # folders made within each open ``temporary_tables``
+
+
+def stage_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate tables, deleted at the end of an enclosing ``temporary_tables``."""
+    path = f"{workspace(spark)}/stages/{name}-{uuid.uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the intermediate tables of the jobs called within, also after an error.
+
+    Results are lazy and read these tables, so write or collect them inside the block:
+
+        with temporary_tables(spark):
+            some_job(spark, folder).write.parquet(target)
+    """
+    made: list[str] = []
+    _open_blocks.append(made)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(made)
+        for folder in made:
+            path, fs = _fs(spark, folder)
+            fs.delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` evaluated once, written to a fresh folder and read back.
 
     Everything derived from the result sees the same rows, also where an expression
     depends on how the rows were partitioned."""
-    path = f"{workspace(df.sparkSession)}/stages/{name}-{uuid.uuid4().hex}"
+    path = stage_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
