@@ -6,11 +6,9 @@ was running, never the steps before. Each call writes to a folder of its own.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.session import _fs, workspace
+from stayline.session import _fs, stage_folder
 
 
 class Scratch:
@@ -18,7 +16,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.root = f"{workspace(spark)}/stages/{name}-{uuid.uuid4().hex}"
+        self.root = stage_folder(spark, name)
         self.tables: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
