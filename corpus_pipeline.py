@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage gets what the one before kept, as a table written and read again, so a
-failed run loses one stage at most. All but the last return the columns of documents.
+Each stage gets what the one before kept, as a table written and read again, so a lost
+executor costs part of one stage at most. Once a stage is saved, its intermediate tables
+and its input from the stage before are deleted. All but the last return the columns of
+documents.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from stayline.llm.near_dedup import near_duplicates
 from stayline.llm.packing import pack_documents
 from stayline.llm.quality import choose_documents
 from stayline.llm.storage import Scratch
+from stayline.session import temporary_tables
 
 
 def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -65,5 +68,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     scratch = Scratch(spark, "pipeline")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, folder))
+        with temporary_tables(spark):
+            kept = scratch.save(stage(spark, docs, folder))
+        scratch.drop(docs)
+        docs = kept
     return docs
