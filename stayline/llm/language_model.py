@@ -1,19 +1,22 @@
 """Log probability of texts under a hashed maximum-entropy language model.
 
-The model factors a word into its class and the word within the class:
+The model factors a word into its class, a part of that class and the word within it:
 
-    p(word | before) = p(class | classes of the three words before) * p(word | class)
+    p(word | before) = p(class | before) * p(part | class, before) * p(word | class, part)
 
-The class part is a softmax over hashed n-gram and skip features of the classes
-before. The word part is the smoothed share of the word within its class, where
-every class keeps a share for words never seen, so all outcomes add up to 1.
+The first two are softmaxes over hashed features of the words before: the last word, the
+one before it with the last skipped, and for the class both together. The class also
+depends on the classes of the last three words, the part on its share of the class. The last factor is the smoothed share of
+the word within its part, where every part keeps a share for words never seen, so all
+outcomes add up to 1.
 
-Classes come from the corpus: word endings whose neighbours are alike share one.
-Training visits every training token: tasks count how often each class follows each
-three classes, which holds all that the features depend on, and each update sums the
-exact gradient of all tokens from these counts, slice by slice, as a Spark job. The
-model itself has a fixed size. Exact word counts, which have none, stay spread over
-buckets and meet the texts block by block.
+Classes come from the corpus: word endings whose neighbours are alike share one. Their
+softmax is fitted first, from counts of each class after each three classes, which hold
+all that it depends on. The weights of words are then fitted in passes over all training
+tokens. In a pass, each task updates a copy of the weights along the gradient of its own
+texts, and the copies are averaged, each weight by the tokens that moved it. Tasks send
+arrays of a fixed size, added up in two steps. Exact word counts, which have no fixed
+size, stay spread over buckets and meet the texts block by block.
 
 A text is its words, A-Z in lower case, and one end. Null text has no words.
 """
@@ -36,6 +39,10 @@ ENDINGS = 512
 FEATURES = 4096
 UPDATES, RATE = 30, 0.3
 SMOOTHING = 0.1
+PARTS = 32  # of a class, by a hash of the word; as many as classes, so both softmaxes share their code
+SLOTS = 1 << 14  # hashed features of words, for each softmax
+PASSES, PACE, STEP_TOKENS = 2, 0.3, 16384
+SLICES = 32
 NO_ID = -(1 << 63)
 END_KEY = np.uint64(0)
 
@@ -68,6 +75,12 @@ def shifted(classes: np.ndarray, first: np.ndarray, by: int) -> np.ndarray:
     return out
 
 
+def classes_before(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The classes of the three tokens before each token, as one number."""
+    one, two, three = (shifted(own, first, k) for k in (1, 2, 3))
+    return (three * CLASSES + two) * CLASSES + one
+
+
 def summed(size: int, count_chunk, slices: int):
     """A map over (text) that adds up one array of counts per task and sends it in slices."""
 
@@ -83,29 +96,44 @@ def summed(size: int, count_chunk, slices: int):
     return run
 
 
-def add_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, dtype=np.int64) for x in table["counts"].to_pylist())
-    return pa.table({"slice": table["slice"].slice(0, 1), "counts": pa.array([total.tobytes()])})
+SLICED = "slice int, counts binary"
 
 
-SLICED = "slice int, counts binary"
+def added(parts: DataFrame, kind: type) -> DataFrame:
+    """The sum of the tasks' arrays, slice by slice.
 
+    Task n first meets about 2 * sqrt(n) others, then these sums meet, so no group takes a row of every task."""
 
-def learn_classes(train: DataFrame) -> np.ndarray:
-    """The class of each ending, from which endings stand beside it over the whole training text."""
-    size = ENDINGS + 1
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, dtype=kind) for x in table["counts"].to_pylist())
+        return pa.table({"slice": table["slice"].slice(0, 1), "counts": pa.array([total.tobytes()])})
 
-    def pairs(texts: Texts) -> np.ndarray:
-        _, ending, first = tokens(texts)
-        return ending[:-1] * size + ending[1:]
+    lots = parts.withColumn("lot", F.floor(F.sqrt(F.spark_partition_id())))
+    return lots.groupBy("lot", "slice").applyInArrow(add, SLICED).groupBy("slice").applyInArrow(add, SLICED)
+
+
+def part_of(keys: np.ndarray) -> np.ndarray:
+    """The part of its class that a word lies in; the end of a text is alone in its class."""
+    return np.where(keys == END_KEY, 0, mix(keys + np.uint64(31)) % np.uint64(PARTS)).astype(np.int64)
 
-    sums = train.mapInArrow(summed(size * size, pairs, size), SLICED).groupBy("slice").applyInArrow(add_counts, SLICED)
+
+def learn_classes(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each ending, from which endings stand beside it over the whole training text,
+    and the log probability of each part (columns) within its class."""
+    size, width = ENDINGS + 1, ENDINGS + 1 + PARTS
+
+    def pairs_and_parts(texts: Texts) -> np.ndarray:
+        keys, ending, _ = tokens(texts)
+        return np.concatenate([ending[:-1] * width + ending[1:], ending * width + size + part_of(keys)])
+
+    sums = added(train.mapInArrow(summed(size * width, pairs_and_parts, size), SLICED), np.int64)
     table = sums.toArrow().sort_by("slice")  # ENDINGS + 1 rows of a fixed size
     classes = np.ones(size, dtype=np.int64)
     classes[ENDINGS] = 0
     if not len(table):
-        return classes
+        return classes, np.full((CLASSES, PARTS), -np.log(PARTS), dtype=np.float32)
     counts = np.stack([np.frombuffer(x, dtype=np.int64) for x in table["counts"].to_pylist()]).astype(float)
+    counts, in_part = counts[:, :size], counts[:, size:]
     weight = counts[:ENDINGS].sum(axis=1)
     profile = np.sqrt(np.hstack([counts[:ENDINGS], counts[:, :ENDINGS].T]))
     profile /= np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-12)
@@ -119,7 +147,9 @@ def learn_classes(train: DataFrame) -> np.ndarray:
                 middle = (profile[member] * weight[member, None]).sum(axis=0)
                 centre[k] = middle / np.linalg.norm(middle)
     classes[:ENDINGS] = own + 1
-    return classes
+    shares = np.ones((CLASSES, PARTS))
+    np.add.at(shares, classes, in_part)
+    return classes, np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def feature_rows(third: int) -> np.ndarray:
@@ -158,16 +188,15 @@ def gradient_of(weights: np.ndarray):
 
 
 def train_classes(train: DataFrame, classes: np.ndarray, scratch: Scratch) -> np.ndarray:
-    """Log10 probability of each class after each three classes, by gradient updates over all tokens."""
+    """Log probability of each class (columns) after each three classes, by gradient updates over all tokens."""
 
     def contexts(texts: Texts) -> np.ndarray:
         _, ending, first = tokens(texts)
         own = classes[ending]
-        one, two, three = (shifted(own, first, k) for k in (1, 2, 3))
-        return ((three * CLASSES + two) * CLASSES + one) * CLASSES + own
+        return classes_before(own, first) * CLASSES + own
 
     counted = train.mapInArrow(summed(CLASSES**4, contexts, CLASSES), SLICED)
-    counts = scratch.save(counted.groupBy("slice").applyInArrow(add_counts, SLICED))
+    counts = scratch.save(added(counted, np.int64))
     weights, speed, size = np.zeros((FEATURES, CLASSES)), np.zeros((FEATURES, CLASSES)), np.zeros((FEATURES, CLASSES))
     for step in range(1, UPDATES + 1):
         parts = counts.mapInArrow(gradient_of(weights), SLICED).toArrow()["counts"].to_pylist()  # up to CLASSES arrays of fixed size
@@ -176,7 +205,72 @@ def train_classes(train: DataFrame, classes: np.ndarray, scratch: Scratch) -> np
         speed, size = 0.9 * speed + 0.1 * gradient, 0.98 * size + 0.02 * gradient**2
         move = (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.98**step)) + 1e-4)
         weights = weights + RATE / np.sqrt(step) * move
-    return np.concatenate([class_log_p(weights, feature_rows(third)) for third in range(CLASSES)]).ravel() / np.log(10)
+    return np.concatenate([class_log_p(weights, feature_rows(third)) for third in range(CLASSES)]).astype(np.float32)
+
+
+def word_features(keys: np.ndarray, own: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Slots of the features of each token's class, and of its part given the class."""
+    last, skip = (mix(shifted(keys, first, k) + np.uint64(k)) for k in (1, 2))
+    given = mix(own.astype(np.uint64) + np.uint64(3))
+    slots = lambda *codes: [(mix(code) % np.uint64(SLOTS)).astype(np.uint16) for code in codes]
+    return slots(last, skip, last + skip * np.uint64(3)), slots(given + last, given + skip)
+
+
+def probabilities(weights: np.ndarray, slots: list[np.ndarray], score: np.ndarray) -> np.ndarray:
+    """The softmax of ``score``, which is overwritten, plus the weights of the features."""
+    for column in slots:
+        score += weights.take(column, axis=0)
+    np.exp(np.clip(score, -60, 60, out=score), out=score)
+    score /= (score @ np.ones(score.shape[1], dtype=np.float32))[:, None]
+    return score
+
+
+def word_learner(classes: np.ndarray, log_p: np.ndarray, part_log_p: np.ndarray, weights: np.ndarray, size: np.ndarray):
+    """One pass over a task's texts: for each slot its change, size of gradients and tokens."""
+
+    def run(batches: Arrays) -> Arrays:
+        now, sizes, seen = weights.copy(), size.copy(), np.zeros(size.shape, dtype=np.float32)
+        for batch in batches:
+            for texts in text_chunks(batch.column(0)):
+                keys, ending, first = tokens(texts)
+                own = classes[ending]
+                before, features = classes_before(own, first), word_features(keys, own, first)
+                for start in range(0, len(keys), STEP_TOKENS):
+                    step = slice(start, start + STEP_TOKENS)
+                    inner = np.flatnonzero(own[step]) + start  # an end has no parts
+                    for k, (rows, target, score) in enumerate([
+                        (step, own[step], log_p.take(before[step], axis=0)), (inner, part_of(keys[inner]), part_log_p.take(own[inner], axis=0))]):
+                        slots = [column[rows] for column in features[k]]
+                        gap = probabilities(now[k], slots, score)
+                        gap[np.arange(len(gap)), target] -= 1
+                        for column in slots if len(gap) else []:
+                            order = np.argsort(column, kind="stable")
+                            runs = column[order]
+                            heads = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+                            slot, total = runs[heads], np.add.reduceat(gap.take(order, axis=0), heads)
+                            sizes[k, slot] += np.square(total).sum(axis=1)
+                            seen[k, slot] += np.diff(np.r_[heads, len(runs)])
+                            now[k, slot] -= PACE * total / np.sqrt(sizes[k, slot])[:, None]
+        if seen.any():
+            sent = np.concatenate([(now - weights) * seen[..., None], (sizes * seen)[..., None], seen[..., None]], axis=2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in sent.reshape(SLICES, -1)])], ["slice", "counts"])
+
+    return run
+
+
+def train_words(train: DataFrame, classes: np.ndarray, log_p: np.ndarray, part_log_p: np.ndarray) -> np.ndarray:
+    """The weights of the features of words, for the class and for its part."""
+    weights, size = np.zeros((2, SLOTS, CLASSES), dtype=np.float32), np.full((2, SLOTS), 1e-6, dtype=np.float32)
+    for _ in range(PASSES):
+        learned = train.mapInArrow(word_learner(classes, log_p, part_log_p, weights, size), SLICED)
+        table = added(learned, np.float32).toArrow().sort_by("slice")  # SLICES rows of a fixed size
+        if len(table):
+            sums = np.concatenate([np.frombuffer(x, dtype=np.float32) for x in table["counts"].to_pylist()]).reshape(2, SLOTS, -1)
+            seen = np.maximum(sums[..., -1], 1)
+            weights = weights + sums[..., :CLASSES] / seen[..., None]
+            size = np.where(sums[..., -1] > 0, sums[..., -2] / seen, size)
+    return weights
 
 
 COUNTED = pa.schema([("place", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("classes", pa.binary()), ("block", pa.int32())])
@@ -207,26 +301,44 @@ def word_counter(classes: np.ndarray, buckets: int):
 def corpus_counts(table: pa.Table) -> pa.Table:
     """Of one bucket: the corpus count of each word, sent to every block that holds it.
 
-    One more row, for block -1, has the tokens and distinct words of each class."""
+    One more row, for block -1, has the tokens and distinct words of each part of a class."""
     keys, counts, kinds = unpack(table["keys"], np.uint64), unpack(table["counts"], np.int64), unpack(table["classes"], np.uint8)
     distinct, index, word = np.unique(keys, return_index=True, return_inverse=True)
     total = np.bincount(word, counts, len(distinct)).astype(np.int64)
     kind = kinds[index]
     blocks = np.repeat(np.asarray(table["block"].combine_chunks()), packed_lengths(table["keys"], np.uint64))
     replies = pack(COUNTED, blocks, (keys, total[word], kinds), block=0)
-    sums = np.stack([np.bincount(kind, total, CLASSES), np.bincount(kind, total > 0, CLASSES)]).astype(np.int64)
+    part = kind.astype(np.int64) * PARTS + part_of(distinct)
+    sums = np.stack([np.bincount(part, total, CLASSES * PARTS), np.bincount(part, total > 0, CLASSES * PARTS)]).astype(np.int64)
     stats = pa.RecordBatch.from_arrays(
         [pa.array([-1], pa.int32()), pa.array([b""]), pa.array([sums.tobytes()]), pa.array([b""]), pa.array([0], pa.int32())], schema=COUNTED)
     return pa.Table.from_batches([replies, stats])
 
 
+def context_log_p(
+    log_p: np.ndarray, part_log_p: np.ndarray, weights: np.ndarray, keys: np.ndarray, own: np.ndarray, part: np.ndarray, first: np.ndarray,
+) -> np.ndarray:
+    """Log10 probability of each token's class and part after the tokens before it."""
+    before, (for_class, for_part) = classes_before(own, first), word_features(keys, own, first)
+    out = np.zeros(len(keys))
+    for start in range(0, len(keys), STEP_TOKENS):
+        step = slice(start, start + STEP_TOKENS)
+        row = np.arange(len(keys[step]))
+        p_class = probabilities(weights[0], [x[step] for x in for_class], log_p.take(before[step], axis=0))[row, own[step]]
+        p_part = probabilities(weights[1], [x[step] for x in for_part], part_log_p.take(own[step], axis=0))[row, part[step]]
+        out[step] = np.log10(p_class) + np.where(own[step] == 0, 0, np.log10(p_part))
+    return out
+
+
 SCORED = "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def text_scorer(classes: np.ndarray, log_p: np.ndarray, class_tokens: np.ndarray, class_words: np.ndarray):
+def text_scorer(
+    classes: np.ndarray, log_p: np.ndarray, part_log_p: np.ndarray, weights: np.ndarray, part_tokens: np.ndarray, part_words: np.ndarray,
+):
     """Scores of all texts of a block, from the counts of its words."""
-    class_total = class_tokens + SMOOTHING * (class_words + 1)
-    total = class_tokens.sum() + SMOOTHING * (class_words.sum() + 1)
+    part_total = part_tokens + SMOOTHING * (part_words + 1)
+    total = part_tokens.sum() + SMOOTHING * (part_words.sum() + 1)
 
     def run(docs: pa.Table, counted: pa.Table) -> pa.Table:
         known, counts = unpack(counted["keys"], np.uint64), unpack(counted["counts"], np.int64)
@@ -236,9 +348,8 @@ def text_scorer(classes: np.ndarray, log_p: np.ndarray, class_tokens: np.ndarray
         for texts in text_chunks(docs["text"].combine_chunks()):
             key, ending, first = tokens(texts)
             count = counts[np.searchsorted(known, key)]
-            own = classes[ending]
-            one, two, three = (shifted(own, first, k) for k in (1, 2, 3))
-            p = np.log10((count + SMOOTHING) / class_total[own]) + log_p[((three * CLASSES + two) * CLASSES + one) * CLASSES + own]
+            own, part = classes[ending], part_of(key)
+            p = np.log10((count + SMOOTHING) / part_total[own * PARTS + part]) + context_log_p(log_p, part_log_p, weights, key, own, part, first)
             add = lambda x: np.add.reduceat(x, first[:-1])
             out.append((np.diff(first), add((count > 0).astype(np.int64)), add(np.log10((count + SMOOTHING) / total)), add(p)))
         n, n_known, base, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.empty(0),) * 4
@@ -261,17 +372,18 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     held = F.coalesce(F.crc32(key.cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = docs.select(F.coalesce(key, F.lit(NO_ID)).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), held.alias("held_out"))
     train = docs.where("not held_out").select("text")
-    classes = learn_classes(train)
+    classes, part_log_p = learn_classes(train)
     log_p = train_classes(train, classes, scratch)
+    weights = train_words(train, classes, log_p, part_log_p)
 
     n = places(text_bytes(docs, "text"))
     blocks = docs.withColumn("place", place_of_column(F.col("id"), n))
     words = blocks.groupBy("place").applyInArrow(word_counter(classes, n), COUNTED_SQL)
     counted = scratch.save(words.groupBy("place").applyInArrow(corpus_counts, COUNTED_SQL))
     stats = counted.where("place = -1").select("counts").toArrow()["counts"].to_pylist()  # one small row for each bucket
-    tokens_, words_ = sum((np.frombuffer(x, dtype=np.int64).reshape(2, -1) for x in stats), np.zeros((2, CLASSES), dtype=np.int64))
+    tokens_, words_ = sum((np.frombuffer(x, dtype=np.int64).reshape(2, -1) for x in stats), np.zeros((2, CLASSES * PARTS), dtype=np.int64))
     replies = counted.where("place >= 0").groupBy("place")
-    scored = blocks.groupBy("place").cogroup(replies).applyInArrow(text_scorer(classes, log_p, tokens_, words_), SCORED)
+    scored = blocks.groupBy("place").cogroup(replies).applyInArrow(text_scorer(classes, log_p, part_log_p, weights, tokens_, words_), SCORED)
     return scored.select(
         F.expr(f"nullif(id, {NO_ID + 1} - 1)").alias("id"), "held_out", "n_tokens", "n_known", F.lit(int(tokens_.sum())).cast("long").alias("train_tokens"),
         "base_score", "score")

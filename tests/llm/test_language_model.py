@@ -39,3 +39,28 @@ def test_class_probabilities_add_up():
 
 def test_no_documents(documents):
     assert lm.score_texts(documents([])).collect() == []
+
+
+def test_words_of_one_class_in_another_order_score_differently(documents):
+    """Made-up text in which ``tobath`` always follows ``kemith``, never the other way; both have the same ending."""
+    r = random.Random(1)
+    rows = [(k, " ".join(r.choice(["kemith tobath", "rudoth", "pamith", "dekath"]) for _ in range(80))) for k in range(120)]
+    held = [k for k in range(1000, 1200) if zlib.crc32(str(k).encode()) % 10 == 0][:2]
+    rows += [(held[0], "rudoth kemith tobath rudoth"), (held[1], "rudoth tobath kemith rudoth")]
+    got = {x.id: x for x in lm.score_texts(documents(rows)).collect()}
+    usual, swapped = (got[k] for k in held)
+    assert usual.base_score == pytest.approx(swapped.base_score)
+    assert usual.score > swapped.score + 0.5
+
+
+def test_tasks_are_added_up_in_two_steps(spark):
+    import pyarrow as pa
+
+    def send(batches):
+        for batch in batches:
+            counts = np.full(4, batch.num_rows, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array([counts.tobytes()] * 2)], ["slice", "counts"])
+
+    total = lm.added(spark.range(1000, numPartitions=50).mapInArrow(send, lm.SLICED), np.int64).collect()
+    assert sorted(x.slice for x in total) == [0, 1]
+    assert all(np.frombuffer(x.counts, dtype=np.int64).tolist() == [1000] * 4 for x in total)
