@@ -373,15 +373,17 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     docs = docs.select(F.coalesce(key, F.lit(NO_ID)).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), held.alias("held_out"))
     train = docs.where("not held_out").select("text")
     classes, part_log_p = learn_classes(train)
-    log_p = train_classes(train, classes, scratch)
-    weights = train_words(train, classes, log_p, part_log_p)
 
     n = places(text_bytes(docs, "text"))
     blocks = docs.withColumn("place", place_of_column(F.col("id"), n))
-    words = blocks.groupBy("place").applyInArrow(word_counter(classes, n), COUNTED_SQL)
-    counted = scratch.save(words.groupBy("place").applyInArrow(corpus_counts, COUNTED_SQL))
+    # counted before the training, during which Spark can delete the shuffle files of the count
+    counted = scratch.save(
+        blocks.groupBy("place").applyInArrow(word_counter(classes, n), COUNTED_SQL).groupBy("place").applyInArrow(corpus_counts, COUNTED_SQL))
     stats = counted.where("place = -1").select("counts").toArrow()["counts"].to_pylist()  # one small row for each bucket
     tokens_, words_ = sum((np.frombuffer(x, dtype=np.int64).reshape(2, -1) for x in stats), np.zeros((2, CLASSES * PARTS), dtype=np.int64))
+
+    log_p = train_classes(train, classes, scratch)
+    weights = train_words(train, classes, log_p, part_log_p)
     replies = counted.where("place >= 0").groupBy("place")
     scored = blocks.groupBy("place").cogroup(replies).applyInArrow(text_scorer(classes, log_p, part_log_p, weights, tokens_, words_), SCORED)
     return scored.select(
