@@ -3,6 +3,7 @@ AdaBoost stump and a one-split boosted tree must be the best split found by
 trying every threshold, with the leaf values of the textbook formulas."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -103,6 +104,26 @@ def test_task_count_does_not_change_the_trees(spark, rows, monkeypatch):
     assert splits() == one
 
 
+def test_spread_rows_exchange_sums_quickly(spark, rows, monkeypatch):
+    """12 trees of 4 levels and 40 stumps are up to 88 exchanges, which must not take a second each,
+    and blocks cached anew from the first ones must hold the same margins."""
+    df, _, _ = rows
+    p = B.Params(n_trees=12, max_depth=4, rate=0.3, min_child=0.1)
+
+    def fits():
+        trees = B.fit_boosted(df, ["f0", "f1", "f2"], p).trees
+        stumps = A.fit_adaboost(df, ["f0", "f1", "f2"], rounds=40).stumps
+        return ([(i, n.id, n.feature, n.threshold, round(n.value, 9)) for i, t in enumerate(trees) for n in t.nodes.values()],
+                [(s.feature, s.threshold, round(s.left, 6)) for s in stumps])
+
+    one = fits()
+    monkeypatch.setattr(collective, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(collective, "CACHES_IN_A_ROW", 3)
+    start = time.monotonic()
+    assert fits() == one
+    assert time.monotonic() - start < 45
+
+
 def test_every_category_keeps_its_side(spark):
     """150 categories, the odd ones positive: one categorical split tells them apart."""
     df = spark.createDataFrame([([float(c), 0.0], c % 2) for c in range(-10, 140) for _ in range(4)], "features array<double>, label int")
