@@ -26,8 +26,10 @@ def line_versions(chart: DataFrame) -> DataFrame:
     for d in differs[1:]:
         any_differs = any_differs | d
     newest = F.max(F.struct("received_at", "delivery_id"))
+    # Grouped as they are, the lines would cross the network twice, for the distinct
+    # deliveries, and each time with two extremes per value. Dealt out first, they cross once.
     return (
-        rows.groupBy("file_name", "line_no")
+        rows.repartition("file_name", "line_no").groupBy("file_name", "line_no")
         .agg(
             newest.alias("_newest"),
             F.count(F.lit(1)).alias("n_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from stayline.operators.clean import clean_panel, corrections
-from stayline.operators.quality import late_chunks
+from stayline.operators.quality import late_chunks, line_versions
 from stayline.plans import ingest as J
 
 CASES = [
@@ -36,6 +36,12 @@ def test_parsed_and_rejected_lines_cover_each_line_once(spark, small):
     assert good + bad == expected
 
 
+def test_line_versions_cross_the_network_once(spark, small):
+    chart = spark.read.parquet(f"{small}/chart_rows.parquet")
+    plan = line_versions(chart)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_cleaning_corrects_what_is_implausible(spark):
     catalog = [Row(name="HR", lo=20.0, hi=250.0), Row(name="Temp", lo=30.0, hi=43.0), Row(name="HospAdmTime", lo=None, hi=0.0)]
     values = [("a", 1, 20.0, 98.6, -9e9), ("a", 2, 0.0, 9999.0, 1.0), ("a", 3, None, 43.0, None)]
