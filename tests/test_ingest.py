@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayline.operators.clean import clean_panel, corrections
 from stayline.operators.quality import late_chunks, line_versions
 from stayline.plans import ingest as J
+from stayline.sources.psv import classify_lines, typed_rows
 
 CASES = [
     (J.parse_psv_lines_job, J.PARSE_PSV_LINES_SQL),
@@ -75,3 +76,14 @@ def test_a_file_that_arrives_backwards(spark):
     got = late_chunks(rows)
     assert got.count() == n - 1
     assert got.where((F.col("overtaken_by") != n - 1 - F.col("delivery_id")) | (F.col("max_lead") != F.col("overtaken_by"))).isEmpty()
+
+
+def test_columns_are_looked_up_once_per_header(spark):
+    lines = spark.createDataFrame(
+        [(1, "p_1.psv", 0, "ICULOS|HR|SepsisLabel|Extra"), (1, "p_1.psv", 1, "3|NaN|0|7"), (1, "p_1.psv", 2, "4|81.5||7")],
+        "delivery_id long, file_name string, line_no int, line string")
+    rows = typed_rows(classify_lines(lines))
+    found = [(r.line_no, r.ICULOS, r.HR, r.SepsisLabel, r.Temp) for r in rows.orderBy("line_no").collect()]
+    assert found == [(1, 3, None, 0, None), (2, 4, 81.5, None, None)]
+    # a look-up for every column of every line made parsing several times slower
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 1
