@@ -36,3 +36,10 @@ def test_folds_are_balanced_and_stable(spark, small):
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
     m = a.merge(b, on="patient_id")
     assert (m.fold_x == m.fold_y).all()
+
+
+def test_prepared_panel_starts_from_rows_filled_once(spark, small):
+    J.fit_preparation(spark, small)
+    plan = J.prepared_panel(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "filled_panel" in " ".join(J.prepared_panel(spark, small).inputFiles())
+    assert "Window" not in plan
