@@ -40,3 +40,14 @@ def test_running_totals_of_one_large_and_one_small_group(spark):
     start = F.when(F.col("g") == "large", 0).otherwise(199_990)
     assert got.count() == 200_000
     assert got.where(F.col("total") != 2 * (F.col("k") - start + 1)).count() == 0
+
+
+def test_tasks_that_sort_lines_grow_with_the_lines(spark):
+    from stayline.operators.ordered import LINES_PER_TASK, current_versions, dealt_by_block
+
+    lines = spark.range(1000).select(F.concat(F.lit("p"), F.col("id") % 50).alias("stay"), (F.col("id") / 50).cast("int").alias("line"))
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt_by_block(lines, "stay", "line", 4, LINES_PER_TASK * (few + 5))
+    now = current_versions(dealt, "stay", "line", [], 4)
+    assert now.rdd.getNumPartitions() == few + 5  # no second shuffle puts them together again
+    assert now.count() == 1000
