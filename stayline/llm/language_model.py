@@ -42,6 +42,7 @@ SMOOTHING = 0.1
 PARTS = 32  # of a class, by a hash of the word; as many as classes, so both softmaxes share their code
 SLOTS = 1 << 14  # hashed features of words, for each softmax
 PASSES, PACE, STEP_TOKENS = 2, 0.3, 16384
+SHORT_RUN = 24
 SLICES = 32
 NO_ID = -(1 << 63)
 END_KEY = np.uint64(0)
@@ -221,10 +222,31 @@ def probabilities(weights: np.ndarray, slots: list[np.ndarray], score: np.ndarra
     for column in slots:
         score += weights.take(column, axis=0)
     np.exp(np.clip(score, -60, 60, out=score), out=score)
-    score /= (score @ np.ones(score.shape[1], dtype=np.float32))[:, None]
+    score /= np.einsum("ij->i", score)[:, None]  # a matrix product would start threads that wait for each other
     return score
 
 
+def sums_by_slot(column: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct slots of a column of up to STEP_TOKENS rows, the sum of their ``values`` and their number of rows.
+
+    Most slots have few rows, so the first rows of all slots are added at once, then the second ones
+    and so on; the few slots with more than SHORT_RUN rows are ended one by one."""
+    order = np.argsort(column, kind="stable")
+    runs = column[order]
+    heads = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+    lengths = np.diff(np.r_[heads, len(runs)])
+    longest_first = np.argsort((STEP_TOKENS - lengths).astype(np.uint16), kind="stable")
+    heads, lengths = heads[longest_first], lengths[longest_first]
+    total = values.take(order[heads], axis=0)
+    for k, more in enumerate(np.searchsorted(-lengths, -np.arange(1, SHORT_RUN)).tolist(), 1):  # slots with over k rows
+        if not more:
+            break
+        total[:more] += values.take(order[heads[:more] + k], axis=0)
+    for k in range(np.searchsorted(-lengths, -SHORT_RUN)):
+        total[k] += values.take(order[heads[k] + SHORT_RUN : heads[k] + lengths[k]], axis=0).sum(axis=0)
+    return runs[heads], total, lengths
+
+
 def word_learner(classes: np.ndarray, log_p: np.ndarray, part_log_p: np.ndarray, weights: np.ndarray, size: np.ndarray):
     """One pass over a task's texts: for each slot its change, size of gradients and tokens."""
 
@@ -244,13 +266,12 @@ def word_learner(classes: np.ndarray, log_p: np.ndarray, part_log_p: np.ndarray,
                         gap = probabilities(now[k], slots, score)
                         gap[np.arange(len(gap)), target] -= 1
                         for column in slots if len(gap) else []:
-                            order = np.argsort(column, kind="stable")
-                            runs = column[order]
-                            heads = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
-                            slot, total = runs[heads], np.add.reduceat(gap.take(order, axis=0), heads)
-                            sizes[k, slot] += np.square(total).sum(axis=1)
-                            seen[k, slot] += np.diff(np.r_[heads, len(runs)])
-                            now[k, slot] -= PACE * total / np.sqrt(sizes[k, slot])[:, None]
+                            slot, total, rows_of = sums_by_slot(column, gap)
+                            size_now = sizes[k].take(slot) + np.einsum("ij,ij->i", total, total)
+                            total *= (PACE / np.sqrt(size_now))[:, None]
+                            sizes[k][slot] = size_now
+                            seen[k][slot] += rows_of
+                            now[k][slot] = now[k].take(slot, axis=0) - total
         if seen.any():
             sent = np.concatenate([(now - weights) * seen[..., None], (sizes * seen)[..., None], seen[..., None]], axis=2)
             yield pa.RecordBatch.from_arrays(

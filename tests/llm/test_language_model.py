@@ -37,6 +37,20 @@ def test_class_probabilities_add_up():
     assert np.exp(lm.class_log_p(weights, lm.feature_rows(3))).sum(axis=1) == pytest.approx(1)
 
 
+def test_sums_by_slot():
+    """Slots with one row, with some and with very many."""
+    r = np.random.default_rng(0)
+    column = np.r_[np.repeat([7, 9], [3000, lm.SHORT_RUN]), r.integers(100, 2000, 3000)].astype(np.uint16)
+    column = r.permutation(column)
+    values = r.normal(size=(len(column), 4))
+    slot, total, rows = lm.sums_by_slot(column, values)
+    assert sorted(slot) == sorted(set(column))
+    assert np.array_equal(rows, np.bincount(column)[slot])
+    expected = np.zeros((2000, 4))
+    np.add.at(expected, column, values)
+    assert total == pytest.approx(expected[slot])
+
+
 def test_no_documents(documents):
     assert lm.score_texts(documents([])).collect() == []
 
